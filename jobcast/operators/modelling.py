@@ -154,8 +154,17 @@ def segment_rows(frame: DataFrame, spec: ModelSpec) -> DataFrame:
     return frame if spec.segment is None else frame.where(F.col("segment") == spec.segment)
 
 
+ROWS_PER_PARTITION = 100_000
+
+
 def fit_model(train: DataFrame, spec: ModelSpec, folds: int = 5, prior_weight: float = 20.0) -> FittedModel:
-    """Fit one model on its segment's training rows (``train`` should be cached)."""
+    """Fit one model on its segment's training rows (``train`` should be cached).
+
+    The encoded training frame is cached with about ``ROWS_PER_PARTITION``
+    rows per partition: boosting makes several passes per tree level, and on
+    small frames the fixed cost per task dominates, while large frames keep
+    one partition per 100k rows of parallelism.
+    """
     y = log_label(F.col(LABEL)) if spec.log_target else F.col(LABEL)
     rows = train.withColumn("_y", y)
     means = numeric_means(rows)
@@ -179,7 +188,8 @@ def fit_model(train: DataFrame, spec: ModelSpec, folds: int = 5, prior_weight: f
         joined, cats = encoding.apply_out_of_fold(rows, stats, CATEGORICAL, "_fold", fold_priors, prior_weight)
         data = joined.withColumn("features", array_to_vector(F.array(*cats, *_numeric_values(means))))
         fitted = FittedModel(spec, means, None, target_table=table, prior=prior)
-    data = data.select("features", "_y").persist()
+    n_rows = rows.count()
+    data = data.select("features", "_y").coalesce(max(1, -(-n_rows // ROWS_PER_PARTITION))).persist()
     try:
         fitted.regressor = _learner(spec).fit(data)
     finally:
