@@ -72,8 +72,11 @@ def test_test_rows_change_neither_dictionary_nor_encoders(spark, mid_root, tmp_p
         if name != "job_runs":
             os.symlink(os.path.join(mid_root, f"{name}.parquet"), os.path.join(altered, f"{name}.parquet"))
     job_runs = read_table(spark, mid_root, "job_runs")
-    last_day = job_runs.select(F.max(F.to_date("start_time_gmt"))).first()[0]
-    on_last_day = F.to_date("start_time_gmt") == F.lit(last_day)
+    test_day = (
+        RuntimeWorkload(spark, mid_root, Workload(min_tool_rows=20)).training_rows
+        .select(F.max(F.to_date("start_time_gmt"))).first()[0]
+    )
+    on_last_day = F.to_date("start_time_gmt") == F.lit(test_day)
     # made-up command text for the test rows only
     job_runs.withColumn("job_cmd", F.when(on_last_day, F.lit("run_other quill vortex -x")).otherwise(F.col("job_cmd"))) \
         .write.parquet(os.path.join(altered, "job_runs.parquet"))
@@ -87,7 +90,7 @@ def test_test_rows_change_neither_dictionary_nor_encoders(spark, mid_root, tmp_p
         return (
             sorted(tuple(r) for r in w.keyword_dictionary.collect()),
             sorted((r.column_name, r.value or "", r.ordinal) for r in codes.collect()),
-            w.training_sets.where("split = 'test'").select("job_cmd").distinct().collect(),
+            sorted(r.job_cmd or "" for r in w.training_sets.where("split = 'test'").select("job_cmd").distinct().collect()),
         )
 
     base_dict, base_codes, base_test = learned(mid_root)
