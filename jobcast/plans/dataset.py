@@ -43,12 +43,12 @@ def _persisted(spark: SparkSession, root: str) -> RuntimeWorkload:
 
 def merge_features(spark: SparkSession, root: str) -> DataFrame:
     """Project, user and tool features of jobs joined on job description."""
-    return RuntimeWorkload(spark, root).merged
+    return _persisted(spark, root).merged
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Merged rows with plausible labels and defaults for missing features."""
-    return RuntimeWorkload(spark, root).training_rows
+    return _persisted(spark, root).training_rows
 
 
 def latest_day_split(spark: SparkSession, root: str) -> DataFrame:
