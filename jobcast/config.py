@@ -51,6 +51,10 @@ class Workload:
     min_tool_rows: int = 200
     top_words: int = 25
     min_precision: float = 0.85
+    # How a row's tool label selects a frequent tool's rows for word counting:
+    # "chars" when the label holds every character of the tool (the workload's
+    # historical rule), "exact" when the label lists the tool itself.
+    tool_match: str = "chars"
     # Frequent tools are broadcast to match tool labels; above this many a
     # character-level equi-join is used instead.
     max_broadcast_tools: int = 50_000

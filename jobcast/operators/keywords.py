@@ -43,6 +43,8 @@ def _chars(c: F.Column) -> F.Column:
 def match_labels(labels: DataFrame, tools: DataFrame, cfg: Workload) -> DataFrame:
     """(tool_list, tool) pairs where the label holds every character of the tool.
 
+    With ``cfg.tool_match == "exact"`` the label must list the tool itself,
+    which is an equi-join on the label's elements.
     Frequent tools number at most (labelled tool uses) / min_count; when they
     fit ``cfg.max_broadcast_tools`` they are broadcast and tested against each
     distinct label.  Beyond that, the test becomes an equi-join on single
@@ -50,6 +52,9 @@ def match_labels(labels: DataFrame, tools: DataFrame, cfg: Workload) -> DataFram
     in the label.
     """
     tool_names = tools.select("tool")
+    if cfg.tool_match == "exact":
+        listed = labels.select("tool_list", F.explode(F.array_distinct(F.split("tool_list", "@", -1))).alias("tool"))
+        return listed.join(tool_names, "tool").select("tool_list", "tool")
     n_tools = tool_names.count()
     if n_tools <= cfg.max_broadcast_tools:
         holds_all = F.forall(_chars(F.col("tool")), lambda ch: F.col("tool_list").contains(ch))
@@ -112,6 +117,14 @@ def keyword_dictionary(tools: DataFrame, precision: DataFrame, min_precision: fl
     return learned.unionByName(own).distinct()
 
 
+def learn_keywords(train: DataFrame, cfg: Workload) -> DataFrame:
+    """The whole dictionary from training rows: frequent tools, candidates, precision."""
+    labelled = labelled_rows(train)
+    tools = frequent_tools(labelled, cfg.min_tool_rows)
+    candidates = top_words_per_tool(labelled, tools, cfg)
+    return keyword_dictionary(tools, keyword_precision(labelled, candidates), cfg.min_precision)
+
+
 def keyword_owner(dictionary: DataFrame) -> DataFrame:
     """One owning tool per keyword: the greatest tool listing it."""
     return dictionary.groupBy("keyword").agg(F.max("tool").alias("tool"))

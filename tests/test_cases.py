@@ -271,6 +271,10 @@ def test_character_set_match_of_labels(spark):
     # the same pairs through the character-level equi-join used for very many tools
     got = [r.tool_list for r in keywords.match_labels(labels, tools_, Workload(max_broadcast_tools=0)).collect()]
     assert got == ["cab@x"]
+    # exact matching needs the tool itself in the label
+    exact = spark.createDataFrame([("cab@x",), ("abc@x",)], "tool_list string")
+    got = [r.tool_list for r in keywords.match_labels(exact, tools_, Workload(tool_match="exact")).collect()]
+    assert got == ["abc@x"]
 
 
 def test_precision_threshold_is_strict(spark):

@@ -125,3 +125,11 @@ def test_keywords_match_reference_sql(spark, low_threshold_workload, name):
 def test_dictionary_learns_more_than_self_keywords(low_threshold_workload):
     d = low_threshold_workload.keyword_dictionary
     assert d.where("tool <> keyword").count() > 0
+
+
+def test_learn_keywords_equals_stepwise_dictionary(low_threshold_workload):
+    from jobcast.operators import keywords
+
+    w = low_threshold_workload
+    whole = keywords.learn_keywords(w.split_rows.where("split = 'train'"), w.cfg)
+    assert sorted(whole.collect()) == sorted(w.keyword_dictionary.collect())
