@@ -155,3 +155,27 @@ def runaway_jobs(jobs: DataFrame, cap_seconds: int) -> DataFrame:
     return jobs.where(F.col("target_runtime") > cap_seconds).select(
         "job_description", "user_name", "project_name", "queue_name", "cluster_name", "job_run_time", "target_runtime"
     )
+
+
+def runtime_drift(runs: DataFrame, trailing_days: int = 7, accuracy: int = 10_000) -> DataFrame:
+    """Per cluster, queue and start day: runs, mean and p90 runtime, and the mean
+    runtime's ratio to the mean of the previous ``trailing_days`` active days.
+
+    Each run counts once.  The daily rows per (cluster, queue) are as many as
+    the log has days, so the trailing window never holds a growing partition.
+    """
+    from pyspark.sql import Window
+
+    daily = (
+        one_row_per_run(runs.select("row_sha2", "cluster_name", "queue_name", "start_time_gmt", "job_run_time"))
+        .groupBy("cluster_name", "queue_name", F.to_date("start_time_gmt").alias("start_date"))
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.avg("job_run_time").alias("mean_runtime"),
+            F.percentile_approx("job_run_time", 0.9, accuracy).cast("double").alias("p90_runtime"),
+        )
+    )
+    before = Window.partitionBy("cluster_name", "queue_name").orderBy("start_date").rowsBetween(-trailing_days, -1)
+    return daily.withColumn("trailing_mean", F.avg("mean_runtime").over(before)).withColumn(
+        "drift_ratio", F.try_divide(F.col("mean_runtime"), F.col("trailing_mean"))
+    )

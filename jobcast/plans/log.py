@@ -84,6 +84,11 @@ def approx_distinct_users_per_project(spark: SparkSession, root: str) -> DataFra
     return log_reports.approx_distinct_users_per_project(RuntimeWorkload(spark, root).resolved)
 
 
+def runtime_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Daily runtime per cluster and queue against its trailing seven active days."""
+    return log_reports.runtime_drift(RuntimeWorkload(spark, root).tables.job_runs)
+
+
 def runaway_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Jobs whose mean runtime exceeds the 28-day plausibility cap."""
     w = RuntimeWorkload(spark, root)

@@ -350,3 +350,34 @@ def test_results_survive_repartitioning(spark, mid_root):
     base = normalise(runs.job_table(w.resolved).collect())
     shuffled = normalise(runs.job_table(w.resolved.repartition(13, "row_sha2")).collect())
     assert base == shuffled
+
+
+def test_runtime_drift_against_plain_sql(spark, mid_root):
+    from jobcast.plans import log
+    from tests.oracle import duck
+
+    got = {
+        (r.cluster_name, r.queue_name, r.start_date): r
+        for r in log.runtime_drift(spark, mid_root).collect()
+    }
+    con = duck(mid_root)
+    want = con.execute("""
+        WITH runs AS (SELECT * FROM job_runs QUALIFY row_number() OVER (PARTITION BY row_sha2) = 1),
+        daily AS (
+            SELECT cluster_name, queue_name, CAST(start_time_gmt AS DATE) AS d, count(*) AS runs,
+                   avg(job_run_time) AS m, list_sort(list(job_run_time) FILTER (WHERE job_run_time IS NOT NULL)) AS v
+            FROM runs GROUP BY 1, 2, 3
+        )
+        SELECT cluster_name, queue_name, d, runs, m, v,
+               avg(m) OVER (PARTITION BY cluster_name, queue_name ORDER BY d ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+        FROM daily
+    """).fetchall()
+    assert len(got) == len(want)
+    for cluster, queue, d, n, mean, values, trailing in want:
+        r = got[(cluster, queue, d)]
+        assert r.runs == n
+        assert (r.mean_runtime is None and mean is None) or math.isclose(r.mean_runtime, mean, rel_tol=1e-9)
+        assert (r.trailing_mean is None and trailing is None) or math.isclose(r.trailing_mean, trailing, rel_tol=1e-9)
+        if values:
+            rank = values.index(r.p90_runtime) + 1 if r.p90_runtime in values else -1
+            assert abs(rank - math.ceil(0.9 * len(values))) <= max(1, 0.01 * len(values))
