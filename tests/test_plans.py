@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import re
 import io
 
 import pytest
@@ -56,3 +57,43 @@ def test_job_table_aggregates_partially_before_the_job_key_shuffle(spark, small_
 def test_fixed_lookup_tables_are_broadcast(spark, small_root):
     text = formatted(features.milestone_calendar(spark, small_root))
     assert "BroadcastHashJoin" in text and "BroadcastNestedLoopJoin" not in text
+
+
+WINDOW_JOBS = [
+    features.rolling_runtime_mean,
+    features.asof_milestone,
+    features.directory_changes,
+    features.milestone_phase_runtime,
+    log.runtime_drift,
+    dataset.top_words_per_tool,
+]
+
+
+@pytest.mark.parametrize("job", WINDOW_JOBS)
+def test_every_window_is_partitioned(spark, small_root, job):
+    text = formatted(job(spark, small_root))
+    args = [
+        block.split("Arguments: ", 1)[1].splitlines()[0]
+        for block in re.split(r"\n\(\d+\) ", text)
+        if block.startswith("Window") and "Arguments: " in block
+    ]
+    assert args, "expected a window in the plan"
+    for a in args:
+        partition_spec = a.rsplit("], [", 2)[-2]
+        assert partition_spec.strip() != "", a
+
+
+def test_partitioned_log_is_pruned(spark, small_root, tmp_path):
+    from jobcast.config import Workload
+    from jobcast.operators.runs import eligible_runs
+    from jobcast.sources.tables import Tables, read_table
+
+    root = str(tmp_path)
+    read_table(spark, small_root, "job_runs").write.partitionBy("year", "month", "day").parquet(f"{root}/job_runs.parquet")
+    cfg = Workload()
+    flat = eligible_runs(Tables(spark, small_root).job_log_window(cfg), cfg)
+    laid_out = eligible_runs(Tables(spark, root).job_log_window(cfg), cfg)
+    assert sorted(laid_out.select("row_sha2").collect()) == sorted(flat.select("row_sha2").collect())
+    text = formatted(laid_out)
+    filters = text[text.index("PartitionFilters"):].splitlines()[0]
+    assert "day" in filters and "year" in filters
