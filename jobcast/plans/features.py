@@ -174,10 +174,11 @@ FROM ({_JOBS_WITH_MILESTONE}) j LEFT JOIN ({PROJECT_ATTRIBUTES_SQL}) a ON j.proj
 
 MILESTONE_PHASE_RUNTIME_SQL = f"""
 WITH ex AS (
-    SELECT unnest(CASE WHEN len(list_distinct(milestone_code_mapping)) > 0
-                       THEN list_distinct(milestone_code_mapping) ELSE [NULL] END) AS milestone_class,
-           target_runtime
-    FROM ({_JOBS_WITH_MILESTONE})
+    SELECT unnest(CASE WHEN len(list_distinct(a.milestone_code_mapping)) > 0
+                       THEN list_distinct(a.milestone_code_mapping) ELSE [NULL] END) AS milestone_class,
+           j.target_runtime
+    FROM ({_JOBS_WITH_MILESTONE}) a
+    JOIN ({JOB_TABLE_SQL}) j ON a.job_description = j.job_description AND a.user_name = j.user_name
 )
 SELECT milestone_class, count(*) AS jobs, avg(target_runtime) AS mean_runtime,
        CAST(quantile_disc(target_runtime, 0.5) AS DOUBLE) AS median_runtime
