@@ -65,22 +65,25 @@ def training_rows(merged: DataFrame, cfg: Workload) -> DataFrame:
     return kept.select(*[fills[c].alias(c) if c in fills else F.col(c) for c in merged.columns])
 
 
-def split_column(rows: DataFrame) -> F.Column:
+def split_column(rows: DataFrame, day_source: DataFrame | None = None) -> F.Column:
     """'train', 'test' or NULL by the latest GMT start day D of ``rows``.
 
     Train rows finished before D; test rows started on D; rows that started
     before D and finished on or after it are in neither set.  D is a scalar
-    subquery, evaluated once.
+    subquery, evaluated once.  ``day_source`` may name a smaller frame with
+    the same set of start times (such as the job rows the merged rows were
+    left-joined from), so D need not recompute ``rows``.
     """
-    latest_day = rows.select(F.max(F.to_date("start_time_gmt"))).scalar()
+    source = rows if day_source is None else day_source
+    latest_day = source.select(F.max(F.to_date("start_time_gmt"))).scalar()
     return F.when(F.to_date("finish_time_gmt") < latest_day, F.lit("train")).when(
         F.to_date("start_time_gmt") == latest_day, F.lit("test")
     )
 
 
-def latest_day_split(rows: DataFrame) -> DataFrame:
+def latest_day_split(rows: DataFrame, day_source: DataFrame | None = None) -> DataFrame:
     """Rows with a ``split`` column; rows in neither set are dropped."""
-    return rows.withColumn("split", split_column(rows)).where(F.col("split").isNotNull())
+    return rows.withColumn("split", split_column(rows, day_source)).where(F.col("split").isNotNull())
 
 
 def queue_segment(queue: F.Column, cfg: Workload) -> F.Column:

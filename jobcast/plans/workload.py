@@ -134,8 +134,14 @@ class RuntimeWorkload:
 
     @cached_property
     def split_rows(self) -> DataFrame:
-        """Cleaned rows with their split; the dictionary and models read this."""
-        return self._keep(dataset.latest_day_split(self.training_rows), "split_rows")
+        """Cleaned rows with their split; the dictionary and models read this.
+
+        The merge only left-joins onto job rows, so the cleaned rows start at
+        exactly the start times of the jobs with a label within the cap; the
+        latest start day is read from those job rows.
+        """
+        labelled_jobs = self.job_table.where(F.col("target_runtime") <= self.cfg.runtime_cap_seconds)
+        return self._keep(dataset.latest_day_split(self.training_rows, labelled_jobs), "split_rows")
 
     @cached_property
     def labelled(self) -> DataFrame:
