@@ -381,3 +381,21 @@ def test_runtime_drift_against_plain_sql(spark, mid_root):
         if values:
             rank = values.index(r.p90_runtime) + 1 if r.p90_runtime in values else -1
             assert abs(rank - math.ceil(0.9 * len(values))) <= max(1, 0.01 * len(values))
+
+
+def test_job_table_with_hot_job_and_hot_copies(spark):
+    """One job holds most runs, one run is delivered many times, one project dominates."""
+    import statistics
+
+    rows = [run(f"h{i:04d}", "100001", job_run_time=100 + i) for i in range(300)]
+    rows += [run("copy", "100001", job_run_time=7, job_description="other~u1")] * 150
+    rows += [run(f"s{i}", "100002", job_run_time=i, job_description=f"small{i}~u1") for i in range(20)]
+    resolved = resolved_for(spark, rows, []).repartition(7)
+    jobs = {r.job_description: r for r in runs.job_table(resolved).collect()}
+    hot = jobs["p/job~u1"]
+    runtimes = [100 + i for i in range(300)]
+    assert hot.row_sha2 == "h0299" and hot.job_run_time == 399
+    assert math.isclose(hot.target_runtime, statistics.mean(runtimes))
+    assert math.isclose(hot.STDEV_runtime, statistics.stdev(runtimes))
+    assert jobs["other~u1"].target_runtime == 7 and jobs["other~u1"].STDEV_runtime is None
+    assert len(jobs) == 22
