@@ -5,25 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobcast.functions.time import floor_minutes, office_hours, utc_to_local
-from jobcast.operators.runs import JOB_KEY
+from jobcast.operators import localtime
 from jobcast.plans.features import USER_FEATURES_SQL
 from jobcast.plans.log import JOB_TABLE_SQL
 from jobcast.plans.workload import RuntimeWorkload
 
-LONG_JOB_SECONDS = 3600
-
-
-def _with_local_time(w: RuntimeWorkload, rows: DataFrame) -> DataFrame:
-    """Attach the user's zone (city_zones is a fixed, small table) and local submit time."""
-    zones = F.broadcast(
-        w.tables.city_zones.select(F.col("city").alias("_c"), F.col("country").alias("_k"), "timezone")
-    )
-    joined = rows.join(zones, (F.col("city") == F.col("_c")) & (F.col("country") == F.col("_k")), "left")
-    return joined.drop("_c", "_k").withColumn(
-        "local_submit_time", utc_to_local(F.col("submit_time_gmt"), F.col("timezone"))
-    )
-
 
 def recent_submissions(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
     """Jobs of located users submitted in the last ``days`` days, in half-hour slots.
@@ -32,10 +18,7 @@ def recent_submissions(spark: SparkSession, root: str, as_of=None, days: int = 7
     """
     w = RuntimeWorkload(spark, root, persist=True)
     cutoff = as_of if as_of is not None else w.job_table.select(F.max("submit_time_gmt")).scalar()
-    located = w.user_features.where(F.col("city").isNotNull()).withColumn(
-        "submit_slot", floor_minutes(F.col("submit_time_gmt"), 30)
-    )
-    return located.where(F.col("submit_slot") > cutoff - F.expr(f"INTERVAL {int(days)} DAYS")).select(
+    return localtime.recent_submissions(w.user_features, cutoff, days).select(
         "job_description", "user_name", "city", "country", "submit_slot"
     )
 
@@ -43,7 +26,7 @@ def recent_submissions(spark: SparkSession, root: str, as_of=None, days: int = 7
 def local_submit_time(spark: SparkSession, root: str) -> DataFrame:
     """Each job's UTC submit time as wall-clock time in its user's city."""
     w = RuntimeWorkload(spark, root, persist=True)
-    return _with_local_time(w, w.user_features).select(
+    return localtime.attach_local_time(w.user_features, w.tables.city_zones).select(
         "job_description", "user_name", "city", "country", "timezone", "local_submit_time"
     )
 
@@ -51,27 +34,17 @@ def local_submit_time(spark: SparkSession, root: str) -> DataFrame:
 def office_hours_of_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Office-hour period of each job's local submit time."""
     w = RuntimeWorkload(spark, root, persist=True)
-    return _with_local_time(w, w.user_features).select(
-        "job_description",
-        "user_name",
-        "local_submit_time",
-        office_hours(F.col("local_submit_time")).alias("office_hours"),
+    local = localtime.attach_local_time(w.user_features, w.tables.city_zones)
+    return localtime.with_office_hours(local).select(
+        "job_description", "user_name", "local_submit_time", "office_hours"
     )
 
 
 def office_hour_runtime_profile(spark: SparkSession, root: str) -> DataFrame:
     """Jobs, mean runtime and long jobs per local office-hour period of submission."""
     w = RuntimeWorkload(spark, root, persist=True)
-    periods = _with_local_time(w, w.user_features).select(
-        *JOB_KEY, office_hours(F.col("local_submit_time")).alias("office_hours")
-    )
-    labels = w.job_table.select(*JOB_KEY, "target_runtime")
-    joined = periods.join(labels, list(JOB_KEY))
-    return joined.groupBy("office_hours").agg(
-        F.count(F.lit(1)).alias("jobs"),
-        F.avg("target_runtime").alias("mean_runtime"),
-        F.count(F.when(F.col("target_runtime") > LONG_JOB_SECONDS, 1)).alias("long_jobs"),
-    )
+    periods = localtime.with_office_hours(localtime.attach_local_time(w.user_features, w.tables.city_zones))
+    return localtime.office_hour_runtime_profile(periods, w.job_table)
 
 
 # --- Reference SQL (DuckDB dialect) -------------------------------------
