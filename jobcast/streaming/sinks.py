@@ -14,12 +14,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def use_disk_backed_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless a provider is already configured.
 
+    An explicitly configured provider is left alone, since a checkpoint must
+    be resumed with the provider that wrote it.
+
     De-duplication by row hash keeps one key per distinct run; on-disk state
     lets that grow past executor memory.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if not spark.conf.get(key, None):
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
