@@ -141,19 +141,22 @@ def start_tool_sets(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def job_stats_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, JOB_KEY).select(
+def job_stats_table(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """Current per-job statistics from the job-stats update table."""
+    return latest_rows(spark, table, JOB_KEY, snapshot).select(
         *JOB_KEY, "runs", "mean_runtime", "stdev_runtime", "max_runtime", "last_start"
     )
 
 
-def daily_runtime_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ("start_date", "cluster_name", "queue_name")).select(
+def daily_runtime_table(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """Current daily runtime rows from the daily-runtime update table."""
+    return latest_rows(spark, table, ("start_date", "cluster_name", "queue_name"), snapshot).select(
         "start_date", "cluster_name", "queue_name", "runs", "done_runs", "mean_runtime"
     )
 
 
-def tool_sets_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ("user_name", "job_description")).select(
+def tool_sets_table(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """Current per-job tool and vendor sets from the tool-sets update table."""
+    return latest_rows(spark, table, ("user_name", "job_description"), snapshot).select(
         "user_name", "job_description", "tool", "vendor"
     )

@@ -47,14 +47,36 @@ def append_updates(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: tuple[str, ...]) -> DataFrame:
-    """Current state of an update table: the newest row per key."""
-    updates = spark.read.parquet(path)
+def _newest_per_key(updates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
-    newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
+    newest = F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN))
     return updates.groupBy(*keys).agg(newest.alias("_row")).select(*keys, "_row.*")
 
 
+def latest_rows(spark: SparkSession, path: str, keys: tuple[str, ...], snapshot: str | None = None) -> DataFrame:
+    """Current state of an update table: the newest row per key.
+
+    With ``snapshot`` (written by ``compact_updates``), only updates from
+    batches after the snapshot are read beside it.
+    """
+    updates = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        covered = base.select(F.max(BATCH_COLUMN)).scalar()
+        updates = base.unionByName(updates.where(F.col(BATCH_COLUMN) > covered))
+    return _newest_per_key(updates, keys).drop(BATCH_COLUMN)
+
+
+def compact_updates(spark: SparkSession, path: str, keys: tuple[str, ...], snapshot: str) -> None:
+    """Write the newest row per key of an update table, with its batch id, to ``snapshot``.
+
+    Readers given the snapshot skip every batch it covers, so reading the
+    state costs one row per key plus the batches since the last compaction.
+    ``snapshot`` must be a new folder.
+    """
+    _newest_per_key(spark.read.parquet(path), keys).write.mode("errorifexists").parquet(snapshot)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

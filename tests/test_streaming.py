@@ -91,3 +91,29 @@ def test_log_ingest_resume_without_loss_or_repeats(spark, root):
 def test_stats_equal_single_batch_run(spark, root):
     single = streams.streaming_job_stats(spark, root)
     assert normalise(single.collect()) == normalise(duck(root).execute(streams.STREAMING_JOB_STATS_SQL).fetchall())
+
+
+def test_compacted_state_equals_full_update_log(spark, root):
+    from jobcast.operators.runs import JOB_KEY
+    from jobcast.streaming.sinks import compact_updates
+
+    staging = tempfile.mkdtemp(prefix="jobcast-stage-")
+    landing = tempfile.mkdtemp(prefix="jobcast-landing-")
+    out = tempfile.mkdtemp(prefix="jobcast-out-")
+    folders = land_in_parts(spark, f"{root}/job_runs.parquet", JOB_RUNS, staging, 4, seed=5)
+
+    def run_stream():
+        run_to_completion(jobs.start_job_stats(spark, f"{landing}/*/*.parquet", f"{out}/t", f"{out}/ck",
+                                               max_files_per_trigger=1))
+
+    for folder in folders[:2]:
+        os.rename(folder, os.path.join(landing, os.path.basename(folder)))
+    run_stream()
+    compact_updates(spark, f"{out}/t", JOB_KEY, f"{out}/snapshot")
+    for folder in folders[2:]:
+        os.rename(folder, os.path.join(landing, os.path.basename(folder)))
+    run_stream()
+    full = normalise(jobs.job_stats_table(spark, f"{out}/t").collect())
+    compacted = normalise(jobs.job_stats_table(spark, f"{out}/t", f"{out}/snapshot").collect())
+    assert full == compacted
+    assert_same(jobs.job_stats_table(spark, f"{out}/t", f"{out}/snapshot"), duck(root), streams.STREAMING_JOB_STATS_SQL)
