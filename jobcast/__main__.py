@@ -9,6 +9,7 @@ JOB is a job name from ``jobcast.plans`` (for example ``job_table`` or
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -18,12 +19,21 @@ from jobcast.plans import dataset, features, localtime, log, modelling, streams
 MODULES = (log, features, localtime, dataset, modelling, streams)
 
 
+def is_job(obj) -> bool:
+    """A job is a public function of (spark, root) returning a DataFrame."""
+    if not inspect.isfunction(obj) or obj.__name__.startswith("_"):
+        return False
+    sig = inspect.signature(obj)
+    return list(sig.parameters)[:2] == ["spark", "root"] and sig.return_annotation in ("DataFrame", "DataFrame | None")
+
+
 def find_job(name: str):
     for module in MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_") and name.upper() != name:
+        if is_job(job):
             return job
-    raise SystemExit(f"unknown job: {name}")
+    known = sorted(n for m in MODULES for n, f in vars(m).items() if is_job(f))
+    raise SystemExit(f"unknown job: {name}; jobs are: {', '.join(known)}")
 
 
 def main(argv: list[str] | None = None) -> None:
