@@ -97,3 +97,14 @@ def test_partitioned_log_is_pruned(spark, small_root, tmp_path):
     text = formatted(laid_out)
     filters = text[text.index("PartitionFilters"):].splitlines()[0]
     assert "day" in filters and "year" in filters
+
+
+def test_command_line_runner_writes_a_job(spark, small_root, tmp_path):
+    from jobcast.__main__ import MODULES, find_job, is_job, main
+
+    names = {n for m in MODULES for n, f in vars(m).items() if is_job(f)}
+    assert "job_table" in names and "build_training_sets" not in names
+    assert find_job("alias_catalog") is log.alias_catalog
+    out = str(tmp_path / "catalog")
+    main(["alias_catalog", small_root, out])
+    assert spark.read.parquet(out).count() == log.alias_catalog(spark, small_root).count()
