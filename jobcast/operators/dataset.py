@@ -46,13 +46,18 @@ def merge_features(project: DataFrame, user: DataFrame, tool: DataFrame, keys: t
     return merged.join(t, t_cond, "left").drop(*[f"_{k}" for k in keys])
 
 
-def training_rows(merged: DataFrame, cfg: Workload) -> DataFrame:
-    """Drop missing or implausible labels and fill defaults for missing features.
+def cap_runtime(rows: DataFrame, max_seconds: int) -> DataFrame:
+    """Keep rows whose label is at most ``max_seconds`` (inclusive); NULL labels go."""
+    return rows.where(F.col("target_runtime") <= max_seconds)
+
+
+def fill_defaults(rows: DataFrame, cfg: Workload) -> DataFrame:
+    """Fill defaults for missing features; the model reads two arrays as text.
 
-    ``project_name`` and ``moving_average`` stay unfilled; the two array
-    features the model reads as categories become text.
+    Spread and requested memory default to 0, slots to 1, eight text features
+    to ``cfg.missing_text``; skills and milestone classes become '[a, b]'
+    text.  ``project_name`` and ``moving_average`` stay unfilled.
     """
-    kept = merged.where(F.col("target_runtime") <= cfg.runtime_cap_seconds)
     fills = {
         "STDEV_runtime": F.coalesce(F.col("STDEV_runtime"), F.lit(0.0)),
         "mem_req": F.coalesce(F.col("mem_req"), F.lit(0.0)),
@@ -62,7 +67,12 @@ def training_rows(merged: DataFrame, cfg: Workload) -> DataFrame:
     }
     for c in TEXT_DEFAULTS:
         fills[c] = F.coalesce(F.col(c), F.lit(cfg.missing_text))
-    return kept.select(*[fills[c].alias(c) if c in fills else F.col(c) for c in merged.columns])
+    return rows.select(*[fills[c].alias(c) if c in fills else F.col(c) for c in rows.columns])
+
+
+def training_rows(merged: DataFrame, cfg: Workload) -> DataFrame:
+    """Drop missing or implausible labels, then fill defaults for missing features."""
+    return fill_defaults(cap_runtime(merged, cfg.runtime_cap_seconds), cfg)
 
 
 def split_column(rows: DataFrame, day_source: DataFrame | None = None) -> F.Column:

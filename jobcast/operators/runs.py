@@ -54,17 +54,23 @@ def eligible_runs(runs: DataFrame, cfg: Workload) -> DataFrame:
     )
 
 
+def registry_aliases(registry: DataFrame) -> DataFrame:
+    """Registry names usable as aliases: non-blank, with a six-character id.
+
+    Names are lowercased but not trimmed.
+    """
+    return registry.where((F.length(F.trim("name")) > 0) & (F.length("project_id") == 6)).select(
+        "project_id", F.lower("name").alias("alias")
+    )
+
+
 def alias_catalog(aliases: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct (project_id, alias) pairs from the alias table and the registry.
 
-    Aliases are lowercased.  Registry names count when non-blank and their id
-    has six characters; they are lowercased but not trimmed.
+    Aliases are lowercased; registry names enter as ``registry_aliases``.
     """
     from_aliases = aliases.select("project_id", F.lower("alias").alias("alias"))
-    from_registry = registry.where(
-        (F.length(F.trim("name")) > 0) & (F.length("project_id") == 6)
-    ).select("project_id", F.lower("name").alias("alias"))
-    return from_aliases.unionByName(from_registry).where(F.col("alias").isNotNull()).distinct()
+    return from_aliases.unionByName(registry_aliases(registry)).where(F.col("alias").isNotNull()).distinct()
 
 
 def direct_project_ids(runs: DataFrame) -> DataFrame:
