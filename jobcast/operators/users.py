@@ -82,20 +82,29 @@ def rolling_runtime_mean(daily: DataFrame, active_days: int = 7) -> DataFrame:
     )
 
 
-def user_features(jobs: DataFrame, profiles: DataFrame, rolling: DataFrame) -> DataFrame:
-    """Jobs with their user's profile and the runtime trend on their start day."""
+def attach_user_profile(jobs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Left join of jobs to their user's profile; NULL users match nothing."""
+    return jobs.join(profiles, "user_name", "left")
+
+
+def attach_moving_average(jobs: DataFrame, rolling: DataFrame) -> DataFrame:
+    """Left join of jobs to the runtime trend of their project, user and start day.
+
+    A NULL in any of the three keys never matches.
+    """
     trend = rolling.select(
         F.col("project_name").alias("_p"), F.col("user_name").alias("_u"), F.col("start_date").alias("_d"), "moving_average"
     )
+    cond = (F.col("project_name") == F.col("_p")) & (F.col("user_name") == F.col("_u")) & (F.col("start_date") == F.col("_d"))
+    return jobs.join(trend, cond, "left").drop("_p", "_u", "_d")
+
+
+def user_features(jobs: DataFrame, profiles: DataFrame, rolling: DataFrame) -> DataFrame:
+    """Jobs with their user's profile and the runtime trend on their start day."""
     base = jobs.select(
         "project_name", "user_name", "job_description", "submit_time_gmt", "job_mem_usage", "row_sha2", "start_date"
     )
-    with_profile = base.join(profiles, "user_name", "left")
-    joined = with_profile.join(
-        trend,
-        (F.col("project_name") == F.col("_p")) & (F.col("user_name") == F.col("_u")) & (F.col("start_date") == F.col("_d")),
-        "left",
-    )
+    joined = attach_moving_average(attach_user_profile(base, profiles), rolling)
     return joined.select(
         "project_name",
         "user_name",
