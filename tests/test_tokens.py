@@ -1,7 +1,8 @@
-"""The command tokenizer against a brute-force definition over Unicode categories."""
+"""Column expressions against brute-force definitions: command tokens and office hours."""
 
 from __future__ import annotations
 
+import datetime as dt
 import unicodedata
 
 from hypothesis import HealthCheck, given, settings
@@ -36,3 +37,29 @@ def test_tokens_match_unicode_categories(spark, texts):
     got = {r.i: r.t for r in df.select("i", tokenize(F.col("c")).alias("t")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == brute_force_tokens(t), repr(t)
+
+
+def brute_force_period(ts):
+    wd, h = ts.weekday(), ts.hour
+    if wd <= 4 and h in (9, 10):
+        return "Early_Morning"
+    if wd <= 4 and h in (11, 12):
+        return "Late_Morning"
+    if wd <= 4 and 13 <= h <= 15:
+        return "Early_Afternoon"
+    if wd <= 3 and 16 <= h <= 18:
+        return "Late_Afternoon"
+    if wd == 4 and 16 <= h <= 21:
+        return "Just_before_weekend"
+    return "Out_of_Office_Hour"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.datetimes(min_value=dt.datetime(2023, 1, 1), max_value=dt.datetime(2025, 12, 31)), min_size=1, max_size=60))
+def test_office_hours_match_rules(spark, stamps):
+    from jobcast.functions.time import office_hours
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "i int, t timestamp_ntz")
+    got = {r.i: r.o for r in df.select("i", office_hours(F.col("t")).alias("o")).collect()}
+    for i, t in enumerate(stamps):
+        assert got[i] == brute_force_period(t), t
