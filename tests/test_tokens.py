@@ -63,3 +63,21 @@ def test_office_hours_match_rules(spark, stamps):
     got = {r.i: r.o for r in df.select("i", office_hours(F.col("t")).alias("o")).collect()}
     for i, t in enumerate(stamps):
         assert got[i] == brute_force_period(t), t
+
+
+ZONES = ["Europe/Amsterdam", "Europe/Dublin", "Asia/Kolkata", "America/New_York", "Australia/Adelaide", "UTC"]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.datetimes(min_value=dt.datetime(2023, 1, 1), max_value=dt.datetime(2025, 12, 31)),
+                          st.sampled_from(ZONES)), min_size=1, max_size=60))
+def test_local_time_matches_zoneinfo(spark, pairs):
+    from zoneinfo import ZoneInfo
+
+    from jobcast.functions.time import utc_to_local
+
+    df = spark.createDataFrame([(i, t, z) for i, (t, z) in enumerate(pairs)], "i int, t timestamp_ntz, z string")
+    got = {r.i: r.l for r in df.select("i", utc_to_local(F.col("t"), F.col("z")).alias("l")).collect()}
+    for i, (t, z) in enumerate(pairs):
+        want = t.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(z)).replace(tzinfo=None)
+        assert got[i] == want, (t, z)
