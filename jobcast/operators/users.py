@@ -25,10 +25,15 @@ def job_users(jobs: DataFrame) -> DataFrame:
     return jobs.select("user_name").where(F.col("user_name").isNotNull()).distinct()
 
 
+def restrict_to_users(df: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose user_name is one of ``users`` (exact, case-sensitive)."""
+    return df.join(users, "user_name", "left_semi")
+
+
 def user_skill_sets(allocations: DataFrame, users: DataFrame) -> DataFrame:
     """Per job-running user: sorted sets of skills and job classes, NULL kept last."""
     return (
-        allocations.join(users, "user_name", "left_semi")
+        restrict_to_users(allocations, users)
         .groupBy("user_name")
         .agg(
             sorted_set_keep_null(F.col("skills")).alias("user_skills"),
@@ -48,7 +53,7 @@ def latest_snapshot(directory: DataFrame) -> DataFrame:
 
 def latest_directory(directory: DataFrame, users: DataFrame) -> DataFrame:
     """Newest-snapshot entries of job-running users."""
-    return latest_snapshot(directory).join(users, "user_name", "left_semi")
+    return restrict_to_users(latest_snapshot(directory), users)
 
 
 def user_profiles(latest: DataFrame, skills: DataFrame) -> DataFrame:
