@@ -127,10 +127,15 @@ def alias_conflicts(catalog: DataFrame) -> DataFrame:
 
 
 def project_runtime_report(resolved: DataFrame) -> DataFrame:
-    """Per resolved project: runs, jobs, users and core-hours consumed."""
+    """Per resolved project: runs, jobs, users and core-hours consumed.
+
+    Resolved rows are unique per (row_sha2, project_name), so a project's
+    distinct runs are its rows: counting them needs no distinct aggregate
+    (each one multiplies the rows fed to the shuffle).
+    """
     core_seconds = F.coalesce(F.col("job_run_time"), F.lit(0)) * F.coalesce(F.col("num_slots"), F.lit(1))
     return resolved.groupBy("project_name").agg(
-        F.count_distinct("row_sha2").alias("runs"),
+        F.count(F.lit(1)).alias("runs"),
         F.count_distinct(F.struct(*JOB_KEY)).alias("jobs"),
         F.count_distinct("user_name").alias("users"),
         (F.sum(core_seconds) / F.lit(3600.0)).alias("core_hours"),
@@ -144,9 +149,10 @@ def approx_distinct_users_per_project(resolved: DataFrame, lg_k: int = 14) -> Da
     (2^lg_k registers) however many users it has; small counts are exact.
     """
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)).cast("double")
+    rows = F.count(F.lit(1))  # resolved rows are unique per (row_sha2, project_name)
     return resolved.groupBy("project_name").agg(
-        F.least(estimate, F.count(F.lit(1)).cast("double")).alias("users_estimate"),
-        F.count_distinct("row_sha2").alias("exact_runs"),
+        F.least(estimate, rows.cast("double")).alias("users_estimate"),
+        rows.alias("exact_runs"),
     )
 
 
