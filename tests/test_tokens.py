@@ -81,3 +81,16 @@ def test_local_time_matches_zoneinfo(spark, pairs):
     for i, (t, z) in enumerate(pairs):
         want = t.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(z)).replace(tzinfo=None)
         assert got[i] == want, (t, z)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.text(alphabet=list("ab Zé中𝔸_-"), max_size=6), min_size=1, max_size=6), min_size=1, max_size=30))
+def test_tool_label_and_array_text(spark, arrays):
+    from jobcast.functions.text import array_text, tool_label
+
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "i int, a array<string>")
+    got = {r.i: (r.label, r.text) for r in df.select(
+        "i", tool_label(F.col("a")).alias("label"), array_text(F.col("a"), "-").alias("text")).collect()}
+    for i, a in enumerate(arrays):
+        label = "@".join(sorted({x.replace(" ", "") for x in a}))
+        assert got[i] == (label, "[" + ", ".join(a) + "]"), a
