@@ -33,7 +33,7 @@ def word_count(text: Column) -> Column:
 def quality_weight(text: Column) -> Column:
     """Share of letters and blanks in a text, from 0.01 to 1: junk is drawn later."""
     letters = F.length(F.regexp_replace(text, "[^\\p{L}\\s]+", ""))
-    return F.greatest(F.coalesce(letters / F.length(text), F.lit(0.0)), F.lit(0.01))
+    return F.greatest(F.coalesce(letters / F.greatest(F.length(text), F.lit(1)), F.lit(0.0)), F.lit(0.01))
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
