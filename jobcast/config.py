@@ -55,9 +55,6 @@ class Workload:
     # "chars" when the label holds every character of the tool (the workload's
     # historical rule), "exact" when the label lists the tool itself.
     tool_match: str = "chars"
-    # Frequent tools are broadcast to match tool labels; above this many a
-    # character-level equi-join is used instead.
-    max_broadcast_tools: int = 50_000
 
     # Feature merge.  The default reproduces the description-only merge;
     # ("job_description", "user_name") keeps features from crossing users.

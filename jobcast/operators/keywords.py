@@ -37,7 +37,8 @@ def frequent_tools(labelled: DataFrame, min_count: int) -> DataFrame:
 
 
 def _chars(c: F.Column) -> F.Column:
-    return F.split(c, "", -1)
+    """The distinct characters of a string, in order."""
+    return F.array_sort(F.array_distinct(F.filter(F.split(c, "", -1), lambda ch: ch != "")))
 
 
 def match_labels(labels: DataFrame, tools: DataFrame, cfg: Workload) -> DataFrame:
@@ -45,31 +46,22 @@ def match_labels(labels: DataFrame, tools: DataFrame, cfg: Workload) -> DataFram
 
     With ``cfg.tool_match == "exact"`` the label must list the tool itself,
     which is an equi-join on the label's elements.
-    Frequent tools number at most (labelled tool uses) / min_count; when they
-    fit ``cfg.max_broadcast_tools`` they are broadcast and tested against each
-    distinct label.  Beyond that, the test becomes an equi-join on single
-    characters: a pair matches when all the tool's distinct characters occur
-    in the label.
+    Otherwise both sides are reduced to their distinct character sets.  A
+    tool's set meets the label sets that hold its last character, is compared
+    with those as a whole, and the pairs of sets are joined back by equality.
+    An empty tool name has no characters, so every label matches it.
     """
     tool_names = tools.select("tool")
     if cfg.tool_match == "exact":
         listed = labels.select("tool_list", F.explode(F.array_distinct(F.split("tool_list", "@", -1))).alias("tool"))
         return listed.join(tool_names, "tool").select("tool_list", "tool")
-    n_tools = tool_names.count()
-    if n_tools <= cfg.max_broadcast_tools:
-        holds_all = F.forall(_chars(F.col("tool")), lambda ch: F.col("tool_list").contains(ch))
-        return labels.join(F.broadcast(tool_names), holds_all)
-    tool_chars = tool_names.select("tool", F.explode(F.array_distinct(_chars(F.col("tool")))).alias("ch"))
-    need = tool_chars.groupBy("tool").agg(F.count(F.lit(1)).alias("_need"))
-    label_chars = labels.select("tool_list", F.explode(F.array_distinct(_chars(F.col("tool_list")))).alias("ch"))
-    return (
-        tool_chars.join(label_chars, "ch")
-        .groupBy("tool", "tool_list")
-        .agg(F.count(F.lit(1)).alias("_have"))
-        .join(need, "tool")
-        .where(F.col("_have") == F.col("_need"))
-        .select("tool_list", "tool")
-    )
+    tool_sets = tool_names.select("tool", _chars(F.col("tool")).alias("_need"))
+    label_sets = labels.select("tool_list", _chars(F.col("tool_list")).alias("_have"))
+    last = F.coalesce(F.array_max("_need"), F.lit(""))
+    needs = tool_sets.select("_need", last.alias("_ch")).distinct()
+    haves = label_sets.select("_have").distinct().withColumn("_ch", F.explode(F.array_union(F.array(F.lit("")), "_have")))
+    pairs = needs.join(haves, "_ch").where(F.size(F.array_except("_need", "_have")) == 0).select("_need", "_have")
+    return label_sets.join(pairs, "_have").join(tool_sets, "_need").select("tool_list", "tool")
 
 
 def top_words_per_tool(labelled: DataFrame, tools: DataFrame, cfg: Workload, k: int | None = None) -> DataFrame:

@@ -268,9 +268,10 @@ def test_character_set_match_of_labels(spark):
     tools_ = spark.createDataFrame([("abc",)], "tool string")
     got = [r.tool_list for r in keywords.match_labels(labels, tools_, CFG).collect()]
     assert got == ["cab@x"]
-    # the same pairs through the character-level equi-join used for very many tools
-    got = [r.tool_list for r in keywords.match_labels(labels, tools_, Workload(max_broadcast_tools=0)).collect()]
-    assert got == ["cab@x"]
+    # an empty tool name asks for no character
+    unnamed = spark.createDataFrame([("",)], "tool string")
+    got = {r.tool_list for r in keywords.match_labels(labels, unnamed, CFG).collect()}
+    assert got == {"cab@x", "ab"}
     # exact matching needs the tool itself in the label
     exact = spark.createDataFrame([("cab@x",), ("abc@x",)], "tool_list string")
     got = [r.tool_list for r in keywords.match_labels(exact, tools_, Workload(tool_match="exact")).collect()]
