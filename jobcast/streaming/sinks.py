@@ -26,12 +26,21 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 
 def read_landing(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files under ``path`` (a folder, a file, or a glob)."""
+    """Stream the Parquet files under ``path`` (a folder, a file, or a glob).
+
+    A folder may be laid out in partition folders.  Streams read folders and
+    patterns only, so a single file is given as a pattern of just its name.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pattern = path if any(ch in path for ch in "*?[") else f"{path.rstrip('/')}*"
-    return reader.parquet(pattern)
+    if not any(ch in path for ch in "*?[{"):
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(location) and files.getFileStatus(location).isFile():
+            folder, _, name = path.rpartition("/")
+            path = f"{folder}/{{{name}}}"
+    return reader.parquet(path)
 
 
 def append_updates(path: str):

@@ -117,3 +117,20 @@ def test_compacted_state_equals_full_update_log(spark, root):
     compacted = normalise(jobs.job_stats_table(spark, f"{out}/t", f"{out}/snapshot").collect())
     assert full == compacted
     assert_same(jobs.job_stats_table(spark, f"{out}/t", f"{out}/snapshot"), duck(root), streams.STREAMING_JOB_STATS_SQL)
+
+
+@pytest.fixture(scope="module")
+def partitioned_root(spark):
+    """The two logs laid out in partition folders, beside a folder that must not be read."""
+    source, target = data_dir("sf0.001"), tempfile.mkdtemp(prefix="jobcast-partitioned-")
+    for name, schema, days in (("job_runs", JOB_RUNS, ("year", "month", "day")), ("tool_log", TOOL_LOG, ("year", "month"))):
+        rows = spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
+        rows.write.partitionBy(*days).parquet(f"{target}/{name}.parquet")
+        rows.limit(5).write.parquet(f"{target}/{name}.parquet.old")
+    return target
+
+
+@pytest.mark.parametrize("name", ["log_ingest", "job_stats", "daily_runtime", "tool_sets"])
+def test_partitioned_logs_stream_alike(spark, partitioned_root, name):
+    job, sql = getattr(streams, f"streaming_{name}"), getattr(streams, f"STREAMING_{name.upper()}_SQL")
+    assert_same(job(spark, partitioned_root), duck(data_dir("sf0.001")), sql)
