@@ -74,6 +74,7 @@ class ModelSpec:
     encoder: str  # "binary" or "target"
     learner: str  # "tree" or "gbt"
     params: dict = field(default_factory=dict)
+    relative: bool = False  # weight rows by 1 / (1 + label), so that long runs don't outweigh the rest
 
 
 def model_specs(cfg: Workload) -> dict[str, ModelSpec]:
@@ -93,7 +94,7 @@ def model_specs(cfg: Workload) -> dict[str, ModelSpec]:
                               "maxBins": 64}),
         "shortq": ModelSpec("shortq", cfg.short_queue, False, "binary", "gbt",
                             {"maxIter": 50, "stepSize": 0.05, "maxDepth": 5, "minInstancesPerNode": 20,
-                             "maxBins": 64}),
+                             "maxBins": 64}, relative=True),
     }
 
 
@@ -144,7 +145,7 @@ class FittedModel:
 
 
 def _learner(spec: ModelSpec):
-    common = {"featuresCol": "features", "labelCol": "_y", "seed": 7}
+    common = {"featuresCol": "features", "labelCol": "_y", "weightCol": "_weight", "seed": 7}
     if spec.learner == "tree":
         return DecisionTreeRegressor(**common, **spec.params)
     return GBTRegressor(**common, **spec.params)
@@ -189,7 +190,8 @@ def fit_model(train: DataFrame, spec: ModelSpec, folds: int = 5, prior_weight: f
         data = joined.withColumn("features", array_to_vector(F.array(*cats, *_numeric_values(means))))
         fitted = FittedModel(spec, means, None, target_table=table, prior=prior)
     n_rows = rows.count()
-    data = data.select("features", "_y").coalesce(max(1, -(-n_rows // ROWS_PER_PARTITION))).persist()
+    weight = 1 / (1 + F.greatest(F.col(LABEL).cast("double"), F.lit(0.0))) if spec.relative else F.lit(1.0)
+    data = data.select("features", "_y", weight.alias("_weight")).repartition(max(1, -(-n_rows // ROWS_PER_PARTITION))).persist()
     try:
         fitted.regressor = _learner(spec).fit(data)
     finally:

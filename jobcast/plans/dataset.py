@@ -99,7 +99,7 @@ def training_sets(spark: SparkSession, root: str) -> DataFrame:
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rows per split and queue segment (and overall), zero counts included."""
     w = _persisted(spark, root)
-    rows = w.training_sets.select("split", dataset.queue_segment(F.col("queue_name"), w.cfg).alias("segment"))
+    rows = w.split_rows.where(F.col("split").isin(*SPLITS)).select("split", dataset.queue_segment(F.col("queue_name"), w.cfg).alias("segment"))
     per_segment = rows.groupBy("split", "segment").agg(F.count(F.lit(1)).alias("rows"))
     overall = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).withColumn("segment", F.lit("all"))
     counts = per_segment.unionByName(overall)
@@ -117,10 +117,12 @@ def shared_descriptions(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count_distinct("user_name").alias("users"))
         .where(F.col("users") >= 2)
     )
-    merged = w.merged.groupBy("job_description").agg(F.count(F.lit(1)).alias("merged_rows"))
-    return shared.join(merged, "job_description", "left").select(
-        "job_description", "users", F.coalesce(F.col("merged_rows"), F.lit(0)).alias("merged_rows")
-    )
+    # a description's merged rows are the product of its rows on the three sides
+    out = shared
+    for name, side in (("_p", w.project_features), ("_u", w.user_features), ("_t", w.tool_features)):
+        out = out.join(side.groupBy("job_description").agg(F.count(F.lit(1)).alias(name)), "job_description", "left")
+    rows = F.coalesce(F.col("_p"), F.lit(0)) * F.coalesce(F.col("_u"), F.lit(1)) * F.coalesce(F.col("_t"), F.lit(1))
+    return out.select("job_description", "users", rows.cast("bigint").alias("merged_rows"))
 
 
 def tool_runtime_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobcast.config import Workload
 from jobcast.operators import modelling
+from jobcast.plans import modelling as modelling_plans
 
 CFG = Workload()
 
@@ -98,3 +99,13 @@ def test_test_rows_change_neither_dictionary_nor_encoders(spark, mid_root, tmp_p
     assert base_test != new_test  # the test rows really changed
     assert base_dict == new_dict and len(base_dict) > 0
     assert base_codes == new_codes
+
+
+def test_short_queue_model_beats_the_training_mean(spark):
+    """The short-queue model is nearer to the test labels than their training mean."""
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.1")
+    fitted = modelling_plans.short_queue_model(spark, root).first()
+    mean = modelling_plans.baseline_runtime_metrics(spark, root).where("segment = 'shortq'").first()
+    assert fitted["mae"] < mean["mae"]
