@@ -49,18 +49,17 @@ def candidates(text: Column, path: Column, words: list[str]) -> Column:
     return F.transform(matches(text, CANDIDATE), describe)
 
 
-def common_words(texts: DataFrame, most_texts: int = 5000, most: int = 200) -> list[str]:
-    """The most frequent plain words of four letters and more, over texts drawn by hash."""
-    share = min(1.0, most_texts / max(texts.count(), 1))
-    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    words = drawn.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("w")).filter("length(w) between 4 and 12")
+def common_words(texts: DataFrame, most: int = 200) -> list[str]:
+    """The ``most`` frequent plain words of 4 to 12 letters, over all texts."""
+    words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("w")).filter("length(w) between 4 and 12")
     counts = words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(most)
     return sorted((r["w"] for r in counts.collect()), key=lambda w: (-len(w), w))
 
 
 def assigned_findings(docs: DataFrame, words: list[str], most_texts: int = 50_000) -> DataFrame:
     """Findings (features, label) from rows (text, path): a candidate with digits that is
-    assigned to a credential name as a quoted literal counts as a secret, any other doesn't."""
+    assigned to a credential name as a quoted literal counts as a secret, any other doesn't.
+    About ``most_texts`` texts, drawn by hash, are enough to train on."""
     share = min(1.0, most_texts / max(docs.count(), 1))
     drawn = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
     found = drawn.select("text", F.explode(candidates(F.col("text"), F.col("path"), words)).alias("c"))
