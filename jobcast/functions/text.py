@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # A command word is a run of Unicode letters, letter numbers or other numbers
 # (such as superscripts); decimal digits, '_', marks and punctuation split
 # words.  Runs shorter than two characters are not words.
-WORD_PATTERN = r"[\p{L}\p{Nl}\p{No}]{2,}"
+WORD_CHARACTER = r"[\p{L}\p{Nl}\p{No}]"
+WORD_PATTERN = WORD_CHARACTER + "{2,}"
 
 
 def first_segment(path: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobcast.config import Workload
-from jobcast.functions.text import tokenize, tool_label
+from jobcast.functions.text import WORD_CHARACTER, tokenize, tool_label
 
 NO_TOOL = "None"
 
@@ -83,17 +83,40 @@ def top_words_per_tool(labelled: DataFrame, tools: DataFrame, cfg: Workload, k:
     return counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= k)
 
 
+def command_key() -> F.Column:
+    """A short digest that stands for a command, which may be many kilobytes long."""
+    return F.sha2("job_cmd", 256)
+
+
+def tokens_holding(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    """(token, word) pairs where the token contains the word.
+
+    A word meets the tokens that hold its first three characters (or all, if
+    it is shorter), so no token is compared with every word.
+    """
+    starts = F.transform(F.sequence(F.lit(1), F.length("token")), lambda i: F.array(
+        *[F.substring(F.col("token"), i, F.lit(n)) for n in (1, 2, 3)]))
+    places = tokens.select("token", F.explode(F.array_distinct(F.flatten(starts))).alias("_start"))
+    heads = words.select("word", F.substring("word", 1, 3).alias("_start"))
+    return places.join(heads, "_start").where(F.col("token").contains(F.col("word"))).select("token", "word")
+
+
 def keyword_precision(labelled: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per candidate (tool, word): labelled rows whose command contains the word,
     and the share of them whose label lists the tool.
 
-    Labelled rows are first reduced to (command, label) counts.  Candidates
-    are at most k per frequent tool and are broadcast; each command is tested
-    against them with a substring search inside the JVM.
+    A candidate holds word characters only, so it can only lie inside one run
+    of them.  The distinct runs of all commands are therefore searched
+    once, and commands (known by their digest) get the result by equality.
     """
-    by_command = labelled.groupBy("job_cmd", "tool_list").agg(F.count(F.lit(1)).alias("_n"))
-    words = F.broadcast(candidates.select("tool", "word"))
-    hits = by_command.join(words, F.col("job_cmd").contains(F.col("word")))
+    rows = labelled.where(F.col("job_cmd").isNotNull()).withColumn("_cmd", command_key())
+    by_command = rows.groupBy("_cmd", "tool_list").agg(F.count(F.lit(1)).alias("_rows"))
+    runs = F.regexp_extract_all("job_cmd", F.lit(WORD_CHARACTER + "+"), F.lit(0))
+    tokens = rows.select("_cmd", F.explode(F.array_distinct(runs)).alias("token")).distinct()
+    holding = tokens_holding(tokens.select("token").distinct(), candidates.select("word").distinct())
+    commands = tokens.join(holding, "token").select("_cmd", "word").distinct()
+    by_label = commands.join(by_command, "_cmd").groupBy("word", "tool_list").agg(F.sum("_rows").alias("_n"))
+    hits = by_label.join(candidates.select("tool", "word"), "word")
     lists_tool = F.array_contains(F.split(F.col("tool_list"), "@", -1), F.col("tool"))
     return (
         hits.groupBy("tool", "word")
@@ -125,14 +148,11 @@ def keyword_owner(dictionary: DataFrame) -> DataFrame:
 def tag_commands(rows: DataFrame, owners: DataFrame) -> DataFrame:
     """Add ``tool_extracted``: owning tools of the command's whole-word keywords.
 
-    Each distinct command is tokenised once and its distinct words are
-    matched against the broadcast keyword table (k+1 words per frequent tool
-    at most); the tags are joined back to every row with that command.
+    The distinct words of each command are matched against the keywords, and
+    the tags are joined back to every row by the command's digest.
     """
-    commands = rows.select("job_cmd").where(F.col("job_cmd").isNotNull()).distinct()
-    hits = commands.select("job_cmd", F.explode(F.array_distinct(tokenize(F.col("job_cmd")))).alias("keyword")).join(
-        F.broadcast(owners), "keyword"
-    )
-    tags = hits.groupBy("job_cmd").agg(F.array_join(F.array_sort(F.collect_set("tool")), "@").alias("_tags"))
-    tagged = rows.join(tags, "job_cmd", "left")
+    words = rows.select(command_key().alias("_cmd"), F.explode(F.array_distinct(tokenize(F.col("job_cmd")))).alias("keyword"))
+    hits = words.distinct().join(owners, "keyword")
+    tags = hits.groupBy("_cmd").agg(F.array_join(F.array_sort(F.collect_set("tool")), "@").alias("_tags"))
+    tagged = rows.withColumn("_cmd", command_key()).join(tags, "_cmd", "left")
     return tagged.select(*rows.columns, F.coalesce(F.col("_tags"), F.lit(NO_TOOL)).alias("tool_extracted"))
