@@ -24,26 +24,36 @@ TEXT_DEFAULTS = (
 )
 
 
-def merge_features(project: DataFrame, user: DataFrame, tool: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+#: Jobs of one description that are merged in the same task.
+JOBS_PER_TASK = 4
+
+
+def merge_features(project: DataFrame, user: DataFrame, tool: DataFrame, keys: tuple[str, ...],
+                   jobs: DataFrame | None = None) -> DataFrame:
     """Left-join the user and tool halves onto the project half.
 
     With ``keys=("job_description",)`` a description shared by k users
     yields k*k rows per project row and features cross between users;
     adding ``user_name`` to the keys matches each job with its own features.
     NULL keys never match.
+
+    Keys with more than ``JOBS_PER_TASK`` rows are split: their project rows
+    are dealt over several parts, and their user and tool rows are repeated
+    for each part, which is little beside the merged rows.  ``jobs`` is a
+    table with the keys of ``project`` that is cheaper to count.
     """
-    def side(df: DataFrame, cols: tuple[str, ...]) -> tuple[DataFrame, F.Column]:
-        renamed = df.select(*[F.col(k).alias(f"_{k}") for k in keys], *cols)
-        cond = None
-        for k in keys:
-            c = F.col(k) == F.col(f"_{k}")
-            cond = c if cond is None else cond & c
-        return renamed, cond
-
-    u, u_cond = side(user, USER_SIDE)
-    merged = project.join(u, u_cond, "left").drop(*[f"_{k}" for k in keys])
-    t, t_cond = side(tool, TOOL_SIDE)
-    return merged.join(t, t_cond, "left").drop(*[f"_{k}" for k in keys])
+    counts = (project if jobs is None else jobs).groupBy(*keys).agg(F.count(F.lit(1)).alias("_jobs"))
+    shared = counts.where(F.col("_jobs") > JOBS_PER_TASK).select(
+        *keys, F.ceil(F.col("_jobs") / JOBS_PER_TASK).cast("int").alias("_parts"))
+    parts = F.coalesce("_parts", F.lit(1))
+    columns = project.columns
+    merged = project.join(shared, list(keys), "left").withColumn("_part", F.pmod(F.xxhash64("user_name"), parts).cast("int"))
+    for side, cols in ((user, USER_SIDE), (tool, TOOL_SIDE)):
+        repeated = side.join(shared, list(keys), "left").select(
+            *keys, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"), *cols)
+        merged = merged.join(repeated, [*keys, "_part"], "left")
+        columns = [*columns, *cols]
+    return merged.select(*columns)
 
 
 def cap_runtime(rows: DataFrame, max_seconds: int) -> DataFrame:

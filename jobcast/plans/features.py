@@ -10,6 +10,7 @@ from jobcast.operators import projects, tools, users
 from jobcast.operators.runs import JOB_KEY
 from jobcast.plans.log import JOB_TABLE_SQL
 from jobcast.plans.workload import RuntimeWorkload
+from jobcast.workspace import Workspace
 
 
 def milestone_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -29,12 +30,13 @@ def project_attributes(spark: SparkSession, root: str) -> DataFrame:
     return RuntimeWorkload(spark, root).attributes
 
 
-def project_features(spark: SparkSession, root: str) -> DataFrame:
+def project_features(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
     """Jobs with label, spread, milestone state at start and project attributes.
 
-    The job table is written once and the result is written as a table.
+    The result is written as a table.  Feature jobs given the same
+    ``workspace`` write the job table once and share it.
     """
-    w = RuntimeWorkload(spark, root, persist=True)
+    w = RuntimeWorkload(spark, root, persist=True, workspace=workspace)
     return w.workspace.write(w.project_features, "project_features")
 
 
@@ -68,9 +70,9 @@ def rolling_runtime_mean(spark: SparkSession, root: str) -> DataFrame:
     return RuntimeWorkload(spark, root).rolling
 
 
-def user_features(spark: SparkSession, root: str) -> DataFrame:
+def user_features(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
     """Jobs with user profile, skills and runtime trend, written as a table."""
-    w = RuntimeWorkload(spark, root, persist=True)
+    w = RuntimeWorkload(spark, root, persist=True, workspace=workspace)
     return w.workspace.write(w.user_features, "user_features")
 
 
@@ -94,9 +96,9 @@ def tool_sets(spark: SparkSession, root: str) -> DataFrame:
     return RuntimeWorkload(spark, root).tool_sets
 
 
-def tool_features(spark: SparkSession, root: str) -> DataFrame:
+def tool_features(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
     """Jobs with the tools and vendors they were observed to use, written as a table."""
-    w = RuntimeWorkload(spark, root, persist=True)
+    w = RuntimeWorkload(spark, root, persist=True, workspace=workspace)
     return w.workspace.write(w.tool_features, "tool_features")
 
 

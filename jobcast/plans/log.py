@@ -29,8 +29,8 @@ def resolve_projects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_table(spark: SparkSession, root: str) -> DataFrame:
-    """One row per job: longest run, mean and spread of runtime."""
-    return RuntimeWorkload(spark, root).job_table
+    """One row per job, written as a table: longest run, mean and spread of runtime."""
+    return RuntimeWorkload(spark, root, persist=True).job_table
 
 
 def unresolved_project_strings(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,8 @@ class RuntimeWorkload:
     With ``persist=True`` the frames reused by several later stages (the job
     table, the cleaned and split rows, the keyword dictionary) are written as
     tables in the run's workspace and read back, so every consumer starts
-    from the written table instead of recomputing its lineage.
+    from the written table instead of recomputing its lineage.  Workloads
+    given the same ``workspace`` write these tables once between them.
     """
 
     def __init__(self, spark: SparkSession, root: str, cfg: Workload = DEFAULT, persist: bool = False,
@@ -35,7 +36,7 @@ class RuntimeWorkload:
         return self._workspace or Workspace(self.spark)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return self.workspace.write(df, name) if self.persist else df
+        return self.workspace.once(df, name) if self.persist else df
 
     # -- runs and projects ------------------------------------------------
     @cached_property
@@ -125,7 +126,7 @@ class RuntimeWorkload:
     @cached_property
     def merged(self) -> DataFrame:
         return dataset.merge_features(
-            self.project_features, self.user_features, self.tool_features, self.cfg.merge_keys
+            self.project_features, self.user_features, self.tool_features, self.cfg.merge_keys, self.job_table
         )
 
     @cached_property

@@ -37,7 +37,9 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
+        self.made_here = path is None
         self.path = (path or f"{shared_root(spark)}/jobcast-{uuid.uuid4().hex}").rstrip("/")
+        self._kept: dict[str, DataFrame] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -49,4 +51,24 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def once(self, df: DataFrame, name: str) -> DataFrame:
+        """The table ``name``, written from ``df`` unless this workspace already holds it.
+
+        Jobs that share a workspace share its tables, so they must read the
+        same inputs with the same settings.
+        """
+        if name not in self._kept:
+            self._kept[name] = self.write(df, name)
+        return self._kept[name]
+
+    def discard(self) -> None:
+        """Delete the folder that this workspace made for itself, with all its tables.
+
+        A folder that the caller named is the caller's and stays.
+        """
+        if self.made_here:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._kept.clear()

@@ -23,3 +23,29 @@ def test_write_round_trip_keeps_columns_and_order(spark, tmp_path):
 
 def test_each_workspace_is_a_new_folder(spark):
     assert Workspace(spark).path != Workspace(spark).path
+
+
+def test_feature_jobs_share_one_job_table(spark, small_root):
+    from jobcast.plans import features
+
+    ws = Workspace(spark)
+    written = []
+    write = ws.write
+    ws.write = lambda df, name, *rest: written.append(name) or write(df, name, *rest)
+    for job in (features.project_features, features.user_features, features.tool_features):
+        assert job(spark, small_root, ws).count() > 0
+    assert sorted(written) == ["job_table", "project_features", "tool_features", "user_features"]
+
+
+def test_only_an_own_folder_is_discarded(spark, tmp_path):
+    own, given = Workspace(spark), Workspace(spark, str(tmp_path / "kept"))
+    for ws in (own, given):
+        ws.write(spark.range(3), "t")
+        ws.discard()
+    assert not os.path.exists(own.path.removeprefix("file:"))
+    assert given.path == str(tmp_path / "kept") and os.path.exists(tmp_path / "kept" / "t")
+
+
+def test_empty_partitioned_table_reads_back(spark):
+    back = Workspace(spark).write(spark.createDataFrame([], "id int, split string"), "t", partition_by=("split",))
+    assert back.columns == ["id", "split"] and back.count() == 0
