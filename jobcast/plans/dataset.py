@@ -25,15 +25,13 @@ def build_training_sets(
 
     The job table, the cleaned and split rows and the keyword dictionary are
     each written once and read back by every later stage; the dictionary is
-    learned from train rows only and applied to both sets.
+    learned from train rows only and applied to both sets.  The sets are
+    written in one pass, as the two partitions of one table.
     """
     w = RuntimeWorkload(spark, root, cfg, persist=True, workspace=workspace)
-    tagged = w.training_sets.persist()
-    try:
-        train = w.workspace.write(tagged.where(F.col("split") == "train"), "train")
-        test = w.workspace.write(tagged.where(F.col("split") == "test"), "test")
-    finally:
-        tagged.unpersist()
+    tagged = w.training_sets.where(F.col("split").isin(*SPLITS))
+    sets = w.workspace.write(tagged, "training_sets", partition_by=("split",))
+    train, test = (sets.where(F.col("split") == split) for split in SPLITS)
     return train, test, w
 
 
@@ -91,7 +89,7 @@ def tag_tools(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_sets(spark: SparkSession, root: str) -> DataFrame:
-    """End-to-end train and test sets, written as two tables and returned together."""
+    """End-to-end train and test sets, written as a table partitioned by split."""
     train, test, _ = build_training_sets(spark, root)
     return train.unionByName(test)
 

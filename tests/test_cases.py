@@ -217,6 +217,31 @@ def test_description_merge_crosses_users(spark):
     assert dataset.merge_features(project, user, tool, ("job_description", "user_name")).count() == 2
 
 
+def test_description_of_many_users_is_merged_in_several_tasks(spark):
+    users_ = [f"u{i}" for i in range(24)]
+    rows = [("hot", u) for u in users_] + [("own", "u0"), (None, "u1")]
+    project = spark.createDataFrame(rows, "job_description string, user_name string")
+    empty = [F.lit(None).cast("string").alias(c) for c in dataset.USER_SIDE[:-1]]
+    user = project.select("job_description", *empty, F.substring("user_name", 2, 9).cast("double").alias("moving_average"))
+    tool = project.select("job_description", F.array("user_name").alias("tool"), F.array(F.lit("v")).alias("vendor"))
+    # broadcasts and merged partitions would hide where the rows of a key go
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        merged = dataset.merge_features(project, user, tool, ("job_description",))
+        got = merged.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    hot = [r for r in got if r.job_description == "hot"]
+    assert len({(r.user_name, r.moving_average, r.tool[0]) for r in hot}) == len(hot) == 24**3
+    assert len({r.task for r in hot}) > 1
+    assert sorted((r.job_description or "", r.moving_average, r.tool) for r in got if r.job_description != "hot") == [
+        ("", None, None), ("own", 0.0, ["u0"])]
+
+
 def test_cap_and_fill(spark):
     merged = spark.createDataFrame(
         [(2419200.0, None, None, None, None), (2419201.0, 1.0, 1024.0, 2, ["a"]), (None, 1.0, 1.0, 1, ["a"])],
@@ -289,6 +314,21 @@ def test_precision_threshold_is_strict(spark):
     assert sorted(r.keyword for r in learned.collect()) == ["t", "v"]
 
 
+def test_words_are_found_inside_longer_words(spark):
+    rows = [("resimulate -x", "t"), ("sim/resim", "t@z"), ("Simple", "z"), ("s-i-m", "t"), (None, "t"), ("größte_", "t")]
+    labelled = spark.createDataFrame(rows, "job_cmd string, tool_list string")
+    words = ["sim", "simulate", "öß", "im", "none"]
+    candidates = spark.createDataFrame([(t, w) for t in "tz" for w in words], "tool string, word string")
+    got = {(r.tool, r.word): (r.with_word, r.with_tool) for r in keywords.keyword_precision(labelled, candidates).collect()}
+    want = {}
+    for tool in "tz":
+        for word in words:
+            hits = [label.split("@") for cmd, label in rows if cmd and word in cmd]
+            if hits:
+                want[tool, word] = (len(hits), sum(tool in label for label in hits))
+    assert got == want
+
+
 def test_tagging_matches_whole_tokens(spark):
     owners = spark.createDataFrame([("sim", "beta"), ("syn", "alpha")], "keyword string, tool string")
     rows = spark.createDataFrame([("sim syn",), ("simulate",), (None,)], "job_cmd string")
@@ -306,6 +346,14 @@ def test_binary_codes(spark):
     assert joined.select(bits[0].alias("b")).first().b == [0, 0, 0]
 
 
+def test_binary_codes_number_many_values_in_order(spark):
+    train = spark.range(3000).select(F.concat(F.lit("v"), "id").alias("x"), (F.col("id") % 3).alias("y"))
+    for column, values in (("x", sorted(f"v{i}" for i in range(3000))), ("y", ["0", "1", "2"])):
+        table_ = encoding.binary_code_table(train, F.array(F.lit("s")), ("x", "y")).where(F.col("column_name") == column)
+        assert [r.value for r in table_.orderBy("ordinal").collect()] == values
+        assert sorted(int("".join(map(str, r.code)), 2) for r in table_.collect()) == list(range(1, len(values) + 1))
+
+
 def test_binary_codes_put_null_last(spark):
     train = spark.createDataFrame([("b",), (None,), ("a",)], "x string")
     got = {r.value: r.ordinal for r in encoding.binary_code_table(train, F.array(F.lit("s")), ("x",)).collect()}
