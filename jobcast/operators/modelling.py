@@ -4,22 +4,24 @@ The runtime label is heavy-tailed, so three of the four models learn
 ln(runtime + 1) and report exp(prediction) seconds (one second high, as the
 workload has always reported it; ``exact=True`` uses expm1).  The short-queue
 model learns seconds directly.  Models are MLlib estimators trained on a
-cached, lineage-free frame; categorical features are encoded by joins against
+cached frame; categorical features are encoded by joins against
 tables fitted on training rows only, so test rows never change an encoder.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcast.config import Workload
 from jobcast.operators import encoding
 from jobcast.operators.dataset import queue_segment
+from jobcast.workspace import Workspace
 
 CATEGORICAL = (
     "user_name",
@@ -137,12 +139,26 @@ class FittedModel:
         return scored
 
     def save(self, path: str) -> None:
+        """Write all that ``load`` needs to score new rows."""
+        settings = {"spec": asdict(self.spec), "means": self.means, "widths": self.widths, "prior": self.prior}
+        spark = SparkSession.active()
+        spark.createDataFrame([(json.dumps(settings),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/settings")
         self.regressor.write().overwrite().save(f"{path}/regressor")
         if self.code_table is not None:
             self.code_table.write.mode("overwrite").parquet(f"{path}/binary_codes")
         if self.target_table is not None:
             self.target_table.write.mode("overwrite").parquet(f"{path}/target_encoding")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedModel:
+        """A model written by ``save``."""
+        settings = json.loads(spark.read.text(f"{path}/settings").first()["value"])
+        spec = ModelSpec(**settings.pop("spec"))
+        kind = DecisionTreeRegressionModel if spec.learner == "tree" else GBTRegressionModel
+        encoder = ({"code_table": spark.read.parquet(f"{path}/binary_codes")} if spec.encoder == "binary"
+                   else {"target_table": spark.read.parquet(f"{path}/target_encoding")})
+        return cls(spec, regressor=kind.load(f"{path}/regressor"), **encoder, **settings)
+
 
 def _learner(spec: ModelSpec):
     common = {"featuresCol": "features", "labelCol": "_y", "weightCol": "_weight", "seed": 7}
@@ -159,7 +175,7 @@ ROWS_PER_PARTITION = 100_000
 
 
 def fit_model(train: DataFrame, spec: ModelSpec, folds: int = 5, prior_weight: float = 20.0) -> FittedModel:
-    """Fit one model on its segment's training rows (``train`` should be cached).
+    """Fit one model on its segment's training rows (``train`` should read a written table).
 
     The encoded training frame is cached with about ``ROWS_PER_PARTITION``
     rows per partition: boosting makes several passes per tree level, and on
@@ -169,23 +185,25 @@ def fit_model(train: DataFrame, spec: ModelSpec, folds: int = 5, prior_weight: f
     y = log_label(F.col(LABEL)) if spec.log_target else F.col(LABEL)
     rows = train.withColumn("_y", y)
     means = numeric_means(rows)
+    space = Workspace(train.sparkSession)
     if spec.encoder == "binary":
-        table = encoding.binary_code_table(rows, F.array(F.lit(spec.name)), CATEGORICAL).drop("scope").cache()
+        codes = encoding.binary_code_table(rows, F.array(F.lit(spec.name)), CATEGORICAL)
+        table = space.write(codes.drop("scope"), "binary_codes")
         widths = encoding.code_widths(table)
         fitted = FittedModel(spec, means, None, code_table=table, widths=widths)
         data = fitted.features(rows)
     else:
         rows = rows.withColumn("_fold", encoding.fold_of(F.col("_row_sha2"), folds))
-        stats = encoding.target_statistics(rows, CATEGORICAL, "_y", "_fold").cache()
+        stats = space.write(encoding.target_statistics(rows, CATEGORICAL, "_y", "_fold"), "target_statistics")
         per_fold = {r["_fold"]: (r["s"], r["n"]) for r in rows.groupBy("_fold").agg(
             F.sum("_y").alias("s"), F.count(F.lit(1)).alias("n")).collect()}
         total_s = sum(s for s, _ in per_fold.values())
         total_n = sum(n for _, n in per_fold.values())
         prior = total_s / total_n
         fold_priors = {
-            k: ((total_s - s) / (total_n - n) if total_n > n else prior) for k, (s, n) in per_fold.items()
+            k: ((total_s - s) / (total_n - n) if total_n > n else 0.0) for k, (s, n) in per_fold.items()
         }
-        table = encoding.target_encoding_table(stats, prior, prior_weight).cache()
+        table = space.write(encoding.target_encoding_table(stats, prior, prior_weight), "target_encoding")
         joined, cats = encoding.apply_out_of_fold(rows, stats, CATEGORICAL, "_fold", fold_priors, prior_weight)
         data = joined.withColumn("features", array_to_vector(F.array(*cats, *_numeric_values(means))))
         fitted = FittedModel(spec, means, None, target_table=table, prior=prior)

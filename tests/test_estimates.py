@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from jobcast.operators import encoding, modelling
 from jobcast.plans import log
+from jobcast.plans import modelling as modelling_plans
 from jobcast.plans.log import ELIGIBLE_RUNS_SQL, RESOLVE_PROJECTS_SQL
 from jobcast.plans.modelling import ModelRun, _predictions
+from jobcast.workspace import Workspace
 from tests.conftest import data_dir
 from tests.oracle import duck
 
@@ -116,3 +118,39 @@ def test_feature_importance_shares_sum_to_one(spark, small_run):
     total = float(sum(fitted.regressor.featureImportances.toArray()))
     assert math.isclose(total, 1.0, rel_tol=1e-9)
     assert len(fitted.regressor.featureImportances.toArray()) == sum(fitted.widths.values()) + len(modelling.NUMERIC)
+
+
+def test_comparison_saves_the_models_it_scores(spark, small_run):
+    root, space = data_dir("sf0.01"), Workspace(spark)
+    rows = {r.model: r for r in modelling_plans.model_comparison(spark, root, space).collect()}
+    assert set(rows) == {"unified", "batchq", "mediumq", "shortq"}
+    assert {tuple(r) for r in spark.read.parquet(space.table_path("model_metrics")).collect()} == {tuple(r) for r in rows.values()}
+    for name, row in rows.items():
+        spec = small_run.specs[name]
+        test = modelling.segment_rows(small_run.test, spec)
+        assert row.train_rows == modelling.segment_rows(small_run.train, spec).count()
+        loaded = modelling.FittedModel.load(spark, space.table_path(f"models/{name}"))
+        errors = [abs(r.target_runtime - r.prediction) for r in loaded.predict(test).collect()]
+        assert row.test_rows == len(errors) > 0
+        assert math.isclose(row.mae, sum(errors) / len(errors), rel_tol=1e-9)
+    # the jobs for a single model report the same
+    for job, name in ((modelling_plans.unified_model, "unified"), (modelling_plans.medium_queue_model, "mediumq"),
+                      (modelling_plans.batch_queue_model, "batchq")):
+        alone = job(spark, root).first()
+        assert (alone.model, alone.train_rows, alone.test_rows) == (name, rows[name].train_rows, rows[name].test_rows)
+        assert math.isclose(alone.mae, rows[name].mae, rel_tol=0.05)
+
+
+def test_target_encoding_shrinks_means_toward_the_overall_mean(spark, small_run):
+    batch = modelling.segment_rows(small_run.train, small_run.specs["batchq"]).collect()
+    logs = [math.log1p(r.target_runtime) for r in batch]
+    prior, want = sum(logs) / len(logs), {}
+    for column in modelling.CATEGORICAL:
+        for row, y in zip(batch, logs):
+            total, n = want.get((column, row[column]), (0.0, 0))
+            want[column, row[column]] = (total + y, n + 1)
+    got = {(r.column_name, r.value): r for r in modelling_plans.target_encoding(spark, data_dir("sf0.01")).collect()}
+    assert set(got) == set(want)
+    for key, (total, n) in want.items():
+        assert got[key].rows == n and math.isclose(got[key].label_mean, total / n)
+        assert math.isclose(got[key].encoded, (total + 20 * prior) / (n + 20))

@@ -42,7 +42,7 @@ def planted_frame(spark, n=600, seed=3):
 
 
 @pytest.mark.parametrize("name", ["unified", "shortq", "mediumq", "batchq"])
-def test_model_beats_constant_on_planted_signal(spark, name):
+def test_model_beats_constant_on_planted_signal(spark, name, tmp_path):
     train, test = planted_frame(spark)
     spec = modelling.model_specs(CFG)[name]
     spec = modelling.ModelSpec(spec.name, spec.segment, spec.log_target, spec.encoder, spec.learner,
@@ -50,6 +50,10 @@ def test_model_beats_constant_on_planted_signal(spark, name):
     tr, te = modelling.segment_rows(train, spec), modelling.segment_rows(test, spec)
     fitted = modelling.fit_model(tr, spec)
     scored = fitted.predict(te)
+    fitted.save(str(tmp_path / name))
+    loaded = modelling.FittedModel.load(spark, str(tmp_path / name)).predict(te)
+    by_row = [{r._row_sha2: r.prediction for r in df.collect()} for df in (scored, loaded)]
+    assert by_row[0] == by_row[1]
     preds = scored.select("prediction").collect()
     assert len(preds) == te.count()
     assert all(p.prediction is not None and math.isfinite(p.prediction) for p in preds)
