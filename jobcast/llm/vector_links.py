@@ -1,9 +1,10 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-Reference points (pivots) are a bounded sample of the vectors.  Each vector is
-described by its nearest pivots in order, and is posted to the inverted list
-of every pair of them, so two vectors meet in a list exactly when they share
-two pivots or more.  Vectors that meet are verified by their cosine in double
+Reference points (pivots) are vectors of a bounded sample that lie well apart, so
+that a large group of near copies supplies one and not many that its members
+would order at random.  Each vector is described by its nearest pivots in order, and is posted to the inverted lists
+of every pair of them and of the nearest one, so two vectors meet in a list
+exactly when they share two pivots or more, or the nearest one.  Vectors that meet are verified by their cosine in double
 precision.  A pair that shares several lists counts in the smallest one only.
 
 Equal vectors are one entry of the index that counts with its number of
@@ -27,6 +28,8 @@ from jobcast.workspace import Workspace
 
 #: Rows of a list that a task takes at once, and rows compared with all of them in one step.
 LIST_ROWS, STEP = 20_000, 500
+#: Vectors looked at for each pivot.
+DRAWN = 16
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -36,6 +39,24 @@ def matrix(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def spread(sample: list[list[float]], pivots: int, cosine: float) -> list[list[float]]:
+    """Up to ``pivots`` vectors of each length that lie apart: the cosine of any two is
+    below the middle between ``cosine`` and that of usual pairs which aren't linked."""
+    chosen = []
+    for size in sorted({len(v) for v in sample}):
+        own = [v for v in sample if len(v) == size]
+        x = matrix(pa.array(own, pa.list_(pa.float64())))
+        usual = x[:500] @ x[-500:].T
+        usual = usual[usual < cosine]
+        apart = (cosine + max(0.0, float(np.median(usual)) if len(usual) else 0.0)) / 2
+        nearest, left = np.full(len(x), -1.0), pivots
+        for i in range(len(x)):
+            if left and nearest[i] < apart:
+                chosen.append(own[i])
+                nearest, left = np.maximum(nearest, x @ x[i]), left - 1
+    return chosen
+
+
 def pivots_of(sample: list[list[float]], size: int, pivots: int) -> np.ndarray:
     """Pivots for vectors of one length: those of the sample, filled up with random directions."""
     own = [v for v in sample if len(v) == size]
@@ -58,6 +79,8 @@ def _describe(sample: list[list[float]], pivots: int, nearest: int) -> Callable:
                 near = matrix(part.column("embedding")) @ points[size].T
                 top = np.sort(np.argpartition(-near, nearest, axis=1)[:, :nearest], axis=1)
                 keys = [(size * pivots + top[:, i]) * pivots + top[:, j] for i, j in combinations(range(nearest), 2)]
+                first = near.argmax(axis=1)
+                keys.append((size * pivots + first) * pivots + first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("class"), part.column("copies"), part.column("embedding"),
                      pa.array(top.tolist(), pa.list_(pa.int64())),
@@ -68,10 +91,10 @@ def _describe(sample: list[list[float]], pivots: int, nearest: int) -> Callable:
 
 
 def first_shared(a: np.ndarray, b: np.ndarray, pivots: int) -> np.ndarray:
-    """For rows of ascending pivots with two or more in common: the smallest two, as one number."""
+    """For rows of ascending pivots: the smallest two in common as one number, or the only one twice."""
     shared = np.where((a[:, :, None] == b[:, None, :]).any(axis=2), a, pivots)
     shared.sort(axis=1)
-    return shared[:, 0] * pivots + shared[:, 1]
+    return shared[:, 0] * pivots + np.where(shared[:, 1] < pivots, shared[:, 1], shared[:, 0])
 
 
 def _verify(cosine: float, pivots: int) -> Callable:
@@ -120,8 +143,8 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, pivots: int = 256, nea
     included) and kept (whether it is that smallest one).
 
     Every vector is indexed; ``pivots`` bounds only the sample that serves as
-    reference points.  Pairs that share fewer than two of their ``nearest``
-    pivots are not found.  Vectors that are null, empty or zero, or hold null
+    reference points.  Pairs that share neither two of their ``nearest``
+    pivots nor the nearest one are not found.  Vectors that are null, empty or zero, or hold null
     or non-finite components, link with nothing, and neither do vectors of
     different lengths.  Repeated rows are linked with each other.  Other
     columns are ignored; an empty table gives an empty result.
@@ -136,7 +159,8 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9, pivots: int = 256, nea
         F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding"))
     distinct = space.write(distinct, "distinct")
 
-    sample = [r[0] for r in distinct.orderBy(F.xxhash64("class"), "class").select("embedding").limit(pivots).collect()]
+    sample = [r[0] for r in distinct.orderBy(F.xxhash64("class"), "class").select("embedding").limit(DRAWN * pivots).collect()]
+    sample = spread(sample, pivots, cosine)
     described = space.write(distinct.mapInArrow(
         _describe(sample, pivots, nearest),
         "class long, copies long, embedding array<double>, pivots array<long>, keys array<long>"), "described")
