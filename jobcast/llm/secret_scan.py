@@ -4,7 +4,7 @@ A candidate is a long run of token characters.  The forest judges it by its
 length, how often its characters change class, how much of it common words
 cover, what kind of path or source it stands in and the words around it.  It
 learns from labelled findings; ``assigned_findings`` derives such findings from
-a corpus that has none, by taking literals assigned to a credential name.
+a corpus that has none, by taking values assigned to a credential name.
 
 Everything is built from column expressions, and the trees too run as one.
 """
@@ -23,12 +23,15 @@ from jobcast.workspace import Workspace
 
 CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 NAMES = "token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth"
+#: What stands between a credential name and its value, in code, settings and JSON.
+ASSIGNS = f"(?:{NAMES})[\"'`]?\\s*[=:]\\s*[\"'`]?"
 HARMLESS = "commit|sha(?:1|256)?|md5|checksum|digest|revision|uuid|example|dummy|test"
 FEATURES = 14
 
 
 def candidates(text: Column, path: Column, words: list[str]) -> Column:
-    """Candidate tokens (start, end, found) with their features.  ``words`` is the dictionary."""
+    """Candidate tokens (start, end, found) with their features, and whether each
+    holds digits and is assigned to a credential name.  ``words`` is the dictionary."""
     covered = f"(?:{'|'.join(words)})" if words else "(?!)"
 
     def describe(s: Column) -> Column:
@@ -44,7 +47,8 @@ def candidates(text: Column, path: Column, words: list[str]) -> Column:
             lead.rlike("[=:]\\s*[\"'`]?$"), lead.rlike("[\"'`]$") & tail.rlike("^[\"'`]"),
             lead.rlike(NAMES), lead.rlike(HARMLESS), tail.rlike(HARMLESS)]
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("secret").alias("kind"),
-                        F.array(*[v.cast("double") for v in values]).alias("features"))
+                        F.array(*[v.cast("double") for v in values]).alias("features"),
+                        (lead.rlike(f"{ASSIGNS}$") & (values[1] > 0.1)).alias("assigned"))
 
     return F.transform(matches(text, CANDIDATE), describe)
 
@@ -58,14 +62,18 @@ def common_words(texts: DataFrame, most: int = 200) -> list[str]:
 
 def assigned_findings(docs: DataFrame, words: list[str], most_texts: int = 50_000) -> DataFrame:
     """Findings (features, label) from rows (text, path): a candidate with digits that is
-    assigned to a credential name as a quoted literal counts as a secret, any other doesn't.
-    About ``most_texts`` texts, drawn by hash, are enough to train on."""
-    share = min(1.0, most_texts / max(docs.count(), 1))
-    drawn = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    found = drawn.select("text", F.explode(candidates(F.col("text"), F.col("path"), words)).alias("c"))
-    lead = before(F.col("text"), F.col("c.start"), 40)
-    secret = lead.rlike(f"(?:{NAMES})\\s*[=:]\\s*[\"'`]$") & (F.col("c.features")[1] > 0.1)
-    return found.select("c.features", secret.cast("double").alias("label"))
+    assigned to a credential name counts as a secret, any other doesn't.
+
+    Secrets are looked for in all texts, since few may hold one, and other
+    candidates in about ``most_texts`` texts, drawn by hash.  Where more texts
+    than that assign credentials, as many of them are enough to train on."""
+    assigns = F.col("text").rlike(f"(?i){ASSIGNS}[A-Za-z0-9+/_-]{{16}}")
+    n, n_assigns = docs.agg(F.count("*"), F.count_if(assigns)).first()
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
+    any_text, assigning = (drawn < min(1.0, most_texts / max(k, 1)) * 1_000_003 for k in (n, n_assigns))
+    rows = docs.filter(any_text | (assigning & assigns))
+    found = rows.select(any_text.alias("drawn"), F.explode(candidates(F.col("text"), F.col("path"), words)).alias("c"))
+    return found.filter("drawn or c.assigned").select("c.features", F.col("c.assigned").cast("double").alias("label"))
 
 
 def fit_secrets(findings: DataFrame, trees: int = 20, space: Workspace | None = None) -> Callable[[Column], Column] | None:
@@ -90,14 +98,16 @@ def scan_secrets(docs: DataFrame, least: float = 0.5, id_col: str = "doc_id", te
     of (start, end, kind, score) in code points, end exclusive, for candidates
     that at least ``least`` of the trees call a secret.  ``findings``
     (features, label) are labelled candidates; without them they are derived
-    from ``docs``.  If they don't hold both labels, every candidate is
+    from ``docs``.  If they don't hold both labels, there is nothing to learn
+    from, and candidates with digits that are assigned to a credential name are
     reported with a score of 1.  Null texts count as empty; repeated rows get
     the same result; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.col(path_col).cast("string").alias("path"))
     words = common_words(rows.select("text"))
-    vote = fit_secrets(assigned_findings(rows, words) if findings is None else findings, space=space) or (lambda c: F.lit(1.0))
+    vote = fit_secrets(assigned_findings(rows, words) if findings is None else findings, space=space)
+    vote = vote or (lambda c: c["assigned"].cast("double"))
     found = rows.select("doc_id", candidates(F.col("text"), F.col("path"), words).alias("found"))
     scored = F.transform("found", lambda c: F.struct(
         c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind"), vote(c).alias("score")))

@@ -188,6 +188,22 @@ def test_secrets_are_told_from_other_tokens(spark):
     assert (got[0].secrets[0].start, got[0].secrets[0].end) == (20, 60)
 
 
+def test_rare_and_unquoted_credentials_are_learned(spark):
+    def token(i):
+        return hashlib.sha1(str(i).encode()).hexdigest()
+
+    # made-up credentials and checksums
+    rows = [(i, f"commit {token(i)} of some words", "src", None, None) for i in range(300)]
+    assert not any(r.secrets for r in secret_scan.scan_secrets(frame(spark, rows)).collect())
+    rows += [(i, f"export API_KEY={token(i)} here" if i % 2 else f'{{"api_key": "{token(i)}"}}', "src", None, None) for i in range(300, 340)]
+    docs = frame(spark, rows)
+    found = secret_scan.assigned_findings(docs.select("text", F.col("source").alias("path")), [], most_texts=40)
+    labels = [r.label for r in found.collect()]
+    assert sum(labels) == 40 and len(labels) < 140
+    got = {r.doc_id: len(r.secrets) for r in secret_scan.scan_secrets(docs).collect()}
+    assert got == {i: int(i >= 300) for i in range(340)}
+
+
 def test_passages_repeat_exactly_and_with_edits(spark):
     p, q = words(60, 20, 10**6), words(90, 21, 10**6)
     edited = [w if i not in (15, 40, 66) else "edited" for i, w in enumerate(q)]
