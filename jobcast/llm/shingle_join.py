@@ -231,8 +231,9 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     """Group documents by links of at least ``percent`` % Jaccard similarity.
 
     Returns one row per input row: doc_id, text_hash, n_shingles (size of its
-    set of distinct ``size``-word shingles, A-Z lower-cased) and component_id
-    (smallest doc_id reachable by links, its own included).
+    set of distinct ``size``-word shingles, A-Z lower-cased), component_id
+    (smallest doc_id reachable by links, its own included) and component, which
+    tells groups apart whatever their ids (null for texts without words).
 
     A text with fewer than ``size`` words has one shingle, its whole word
     sequence.  Null, empty and blank texts have none, link with nothing and
@@ -276,10 +277,10 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     named = classes.join(linked.withColumnRenamed("node", "class"), "class", "left")
     named = named.select("class", "first_id", F.coalesce("component", "class").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = space.write(named.join(smallest, "component").select("class", "component_id"), "named")
+    named = space.write(named.join(smallest, "component").select("class", "component", "component_id"), "named")
     out = signed.join(named, "class", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
+    smallest_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return out.select("doc_id", "text_hash", "n_shingles", smallest_id.alias("component_id"), "component")
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -287,14 +288,15 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, i
     """Keep one row of every group that ``shingle_components`` finds: the one with
     the smallest id (then hash of its text, then hash of the row).
 
-    Rows without words are in no group and all stay.  Columns are those of
+    Rows without words are in no group and all stay.  Different texts under one
+    id, or without an id, are different documents.  Columns are those of
     ``docs``, whatever their names.
     """
     groups = shingle_components(docs, size, percent, id_col, text_col, space)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    kept = groups.groupBy("component_id", (F.col("n_shingles") == 0).alias("blank")).agg(F.min(order).alias("k"))
+    kept = groups.filter("n_shingles > 0").groupBy("component").agg(F.min(order).alias("k"))
     blank = groups.filter("n_shingles = 0").select("doc_id", "text_hash", F.lit(True).alias("blank")).distinct()
-    kept = kept.filter("not blank").select("k.doc_id", "k.text_hash", "blank").union(blank)
+    kept = kept.select("k.doc_id", "k.text_hash", F.lit(False).alias("blank")).union(blank)
     kept = kept.withColumnsRenamed({"doc_id": "kept_id", "text_hash": "kept_hash"})
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"))
     rows = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")))

@@ -73,6 +73,14 @@ def test_one_row_stays_of_each_group(spark, docs):
     assert len([r for r in rows if not (r.text or "").strip()]) == len([s for s in sets if not s])
 
 
+def test_different_texts_stay_under_null_and_repeated_ids(spark):
+    texts = [" ".join(words(80, 40 + i)) for i in range(6)]
+    rows = [(None if i < 3 else 7, t, None, None, i) for i, t in enumerate(texts)]
+    rows += [(None, texts[0] + " more", None, None, 6), (7, texts[4], None, None, 7)]
+    kept = shingle_join.without_near_duplicates(frame(spark, rows)).collect()
+    assert sorted(r.text.removesuffix(" more") for r in kept) == sorted(texts)
+
+
 def test_signature_tree_in_a_large_group_of_near_copies():
     rng = random.Random(2)
     sets = [frozenset(rng.sample(range(1000), 80)) for _ in range(10)]
