@@ -1,10 +1,11 @@
 """Mixing sources to target sizes, by weighted sampling without replacement.
 
-Every document draws a key u^(1/w) from a uniform u (a hash of its id and
-text) and its quality weight w, and the largest keys of a source go first
-(Efraimidis and Spirakis).  A source whose target exceeds its size is taken
+Every document draws a key -ln(u)/w from a uniform u (a hash of its id and
+text) and its quality weight w, and the smallest keys of a source go first.
+This is the order of Efraimidis and Spirakis, whose u^(1/w) would round many
+small weights to one key.  A source whose target exceeds its size is taken
 whole as often as it fits (complete epochs), and the rest of the target goes
-to the documents with the largest keys, up to the one where the running size
+to the documents with the smallest keys, up to the one where the running size
 reaches it.
 
 No source is ever sorted as a whole.  Sizes are summed by key range first, the
@@ -79,11 +80,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0,
     text = F.col(text_col)
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), text), 11) + 0.5) / float(1 << 53)
     weight = quality_weight(text) if quality is None else quality
-    key = 1 - F.pow(draw, 1 / weight)
+    key = -F.log(draw) / weight
     measured = docs.select(
         F.struct("*").alias("row"), F.col(source_col).alias("source"),
-        (word_count(text) if size is None else size).alias("size"), key.alias("key"))
-    ranked = measured.withColumn("range", F.least(F.floor(F.col("key") * RANGES), F.lit(RANGES - 1)))
+        (word_count(text) if size is None else size).alias("size"), F.struct(key.alias("x"), F.xxhash64(text, F.col(id_col)).alias("tie")).alias("key"))
+    ranked = measured.withColumn("range", F.least(F.floor(F.col("key.x") / (1 + F.col("key.x")) * RANGES), F.lit(RANGES - 1)))
     compact = space.write(ranked.select("source", "size", "key", "range"), "sizes")
 
     ranges = space.write(compact.groupBy("source", "range").agg(F.sum("size").alias("size")), "ranges")

@@ -134,6 +134,12 @@ def test_mix_reaches_its_targets(spark, docs):
     assert sum(len(WORD.findall(r.text)) for r in written.collect()) == sum(r["taken"] for r in rows)
 
 
+def test_texts_without_letters_are_taken_up_to_the_budget(spark):
+    rows = [(i, str(10**15 + i), "a", None, None) for i in range(400)]
+    mix = mixing.mix_sources(frame(spark, rows), (1,), share=0.5).select("taken").collect()
+    assert sum(r.taken for r in mix) == 200 and max(r.taken for r in mix) == 1
+
+
 def test_next_document_and_fingerprints(spark, docs):
     rows = [r for r in docs if r[0] is not None and r[0] not in (3, 14)]
     got = fingerprints.with_next(frame(spark, rows), rows=3)
