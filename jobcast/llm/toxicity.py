@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcast.llm.language import remainder
-from jobcast.llm.words import shingle_sets, split_words
+from jobcast.llm.words import shingle_sets, split_words, text_slices
 from jobcast.workspace import Workspace
 
 EDGES = ".,;:!?\"'()[]{}<>*_|#$%&~/-"
@@ -140,9 +140,9 @@ def _document_counts(words: pa.Array) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(words), np.int64)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 3000):
-                _, word, _ = vocabulary.counts(whole.slice(at, 3000).column("text"))
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                _, word, _ = vocabulary.counts(texts)
                 total += np.bincount(word, minlength=len(words))
         yield pa.RecordBatch.from_pydict({"word": words, "n": total})
 
@@ -174,25 +174,28 @@ def without_relatives(words: list[str]) -> list[str]:
     return list(kept.values())
 
 
-def fit_toxicity(corpus: DataFrame, labelled: DataFrame, per_label: int = 4000, most_words: int = 2000,
+def fit_toxicity(corpus: DataFrame, labels: DataFrame, per_label: int = 4000, most_words: int = 2000,
                  least_chi2: float = 50.0, least_lift: float = 5.0, least_texts: int = 5,
                  space: Workspace | None = None) -> tuple[Vocabulary, BlockMaxIndex]:
     """Build the vocabulary and the index of examples.
 
-    ``labelled`` has doc_id, text and toxic (0 or 1; rows with null are left
-    out); about ``per_label`` rows of each label, those with the smallest
-    hashes, become examples, one of each group of near copies.  ``corpus`` (text) gives the document frequencies
-    of the words, of which at most ``most_words`` are kept: those in at least
+    ``labels`` has doc_id and toxic (0 or 1; rows with null are left out).
+    About ``per_label`` ids of each label, those with the smallest hashes, are
+    drawn before any text is read; their texts in ``corpus`` (doc_id, text)
+    become examples, one of each group of near copies.  The whole ``corpus``
+    gives the document frequencies of the words, of which at most ``most_words`` are kept: those in at least
     ``least_texts`` examples and ``least_lift`` times as frequent under one
     label, with the largest chi-square from ``least_chi2``.
     """
     space = space or Workspace(corpus.sparkSession)
-    known = labelled.filter("toxic is not null")
+    known = labels.filter("toxic is not null")
     sizes = {int(r["toxic"]): r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, per_label / max(sizes.get(1, 0), 1))).otherwise(
         min(1.0, per_label / max(sizes.get(0, 0), 1)))
     drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
-    drawn = drawn.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
+    drawn = drawn.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    # about 2 * per_label ids at any size of the corpus, so no text has to be shuffled to meet them
+    drawn = corpus.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", "text")
     drawn = drawn.mapInArrow(_copy_key, "doc_id long, toxic int, text string, copy long")
     examples = space.write(drawn.dropDuplicates(["copy", "toxic"]).drop("copy"), "examples")
 
@@ -222,9 +225,11 @@ def _score(model, neighbours: int, doubt: float) -> Callable[[Iterator[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, index = model.value
         for whole in batches:
-            for at in range(0, whole.num_rows, 3000):
-                batch = whole.slice(at, 3000)
-                row, word, weight = vocabulary.vectors(batch.column("text"))
+            at = 0
+            for texts in text_slices(whole.column("text")):
+                batch = whole.slice(at, len(texts))
+                at += len(texts)
+                row, word, weight = vocabulary.vectors(texts)
                 edges = np.searchsorted(row, np.arange(batch.num_rows + 1)).tolist()
                 scores, evidence = np.full(batch.num_rows, index.prior), [[]] * batch.num_rows
                 for i in np.unique(row).tolist():
@@ -262,7 +267,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     labels = spark.read.parquet(f"{root}/labels.parquet").filter(remainder("doc_id", 5) != 0)
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -6,6 +6,8 @@ A word is a maximal run of characters other than the six ASCII blanks
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +37,16 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarr
     return words.filter(filled), counts
 
 
+def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+    """The column in consecutive slices of about ``size`` bytes of text (a longer text is
+    a slice of its own), so that work on words needs memory by bytes and not by rows."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    edges = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    for lo, hi in zip(edges, edges[1:]):
+        if hi > lo:
+            yield texts.slice(lo, hi - lo)
+
+
 def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words (Python strings) and each word's index among them."""
     encoded = words.dictionary_encode()
