@@ -6,8 +6,9 @@ phrases, and one number per word position.  Joining neighbouring positions
 gives the phrases one word longer; they are counted over the whole corpus, and
 only occurrences of frequent ones stay for the next length.
 
-Blocks send each phrase once with its count, so a very common phrase costs a
-row per block and not per occurrence.
+Blocks send a number for each phrase once, with its count, so a very common
+phrase costs a row per block and not per occurrence.  Two phrases may share a
+number, which can only keep one too many; those that stay are counted by text.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobcast.llm.words import MULTIPLIER, hash_words, mix, text_slices
 from jobcast.workspace import Workspace
 
-#: Bytes of text in the blocks that a task makes at once.
-BLOCK_BYTES = 12 << 20
+#: Bytes of text that a task makes into blocks at once.
+BLOCK_BYTES = 6 << 20
 #: Ends pieces of text in the word stream; no word can hold it.
 END = "."
-RELATION = "lang string, phrases array<string>, starts array<int>"
-GROUPS = "block long, lang string, number int, phrase string, n long"
+RELATION = "lang string, phrases array<string>, keys array<long>, starts array<int>"
 
 
 def one_list(values: pa.Array) -> pa.ListArray:
@@ -35,7 +36,13 @@ def one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def relation_row(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def relation(lang: pa.Scalar, phrases: pa.Array, keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """One block of an occurrence relation."""
+    lists = [one_list(x) for x in (phrases, pa.array(keys.view(np.int64)), pa.array(starts))]
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, 1), *lists], names=["lang", "phrases", "keys", "starts"])
+
+
+def word_stream(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct words of some texts, and the number (from 1) of each word in text order;
     0 stands between pieces."""
     texts = pc.replace_substring_regex(pc.ascii_lower(texts), "[.,;:!?\n-\r]+", f" {END} ")
@@ -52,95 +59,111 @@ def _words(size: int) -> Callable:
     def blocks(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(held)
         for lang in pc.unique(rows["lang"]):
-            words, starts = relation_row(rows["text"].filter(pc.equal(rows["lang"], lang)).combine_chunks())
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, 1), one_list(words), one_list(pa.array(starts))], names=["lang", "phrases", "starts"])
+            words, starts = word_stream(rows["text"].filter(pc.equal(rows["lang"], lang)).combine_chunks())
+            keys = mix(hash_words(words) + hash_words(pa.array([lang.as_py()])))
+            yield relation(lang, words, keys, starts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
         for batch in batches:
-            held.append(batch)
-            waiting += batch.nbytes
-            if waiting >= size:
-                yield from blocks(held)
-                held, waiting = [], 0
+            at = 0
+            for texts in text_slices(batch.column("text"), size):
+                held.append(batch.slice(at, len(texts)))
+                at += len(texts)
+                waiting += texts.nbytes
+                if waiting >= size:
+                    yield from blocks(held)
+                    held, waiting = [], 0
         if held:
             yield from blocks(held)
 
     return run
 
 
-def longer(phrases: pa.Array, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Join neighbouring positions: the phrases one word longer, and where they start.
+def joined(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join neighbouring positions into phrases one word longer: the two phrases (from 0) that
+    each consists of, its key, and where it starts (numbers from 1).
 
     Two phrases that start at neighbouring words lie in one piece of text, since
     positions between pieces hold no phrase.
     """
     at = np.flatnonzero((starts[:-1] > 0) & (starts[1:] > 0))
-    pairs = starts[at].astype(np.int64) * (len(phrases) + 1) + starts[at + 1]
+    pairs = (starts[at].astype(np.int64) - 1) * max(len(keys), 1) + starts[at + 1] - 1
     pairs, number = np.unique(pairs, return_inverse=True)
-    last = pc.replace_substring_regex(phrases, "^.* ", "")
-    first, second = pairs // (len(phrases) + 1) - 1, pairs % (len(phrases) + 1) - 1
-    joined = np.zeros(len(starts), np.int32)
-    joined[at] = number + 1
-    return pc.binary_join_element_wise(phrases.take(pa.array(first)), last.take(pa.array(second)), " "), joined
+    longer = np.zeros(len(starts), np.int32)
+    longer[at] = number + 1
+    pairs = np.stack(np.divmod(pairs, max(len(keys), 1)))
+    return pairs, mix(keys[pairs[0]] * MULTIPLIER + keys[pairs[1]]), longer
 
 
-def _rows(batches: Iterator[pa.RecordBatch], extend: bool) -> Iterator[tuple[dict, pa.Array, np.ndarray]]:
-    """Each block's other columns, phrases and their starts; with ``extend`` of phrases one word longer."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array, np.ndarray, np.ndarray]]:
+    """Each block's other columns, phrases, keys and starts."""
     for batch in batches:
         for i in range(batch.num_rows):
-            other = {name: batch.column(name)[i] for name in batch.schema.names}
-            phrases, starts = other.pop("phrases").values, other.pop("starts").values.to_numpy()
-            yield other, *(longer(phrases, starts) if extend else (phrases, starts))
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            keys, starts = (row.pop(name).values.to_numpy() for name in ("keys", "starts"))
+            yield row, row.pop("phrases").values, keys.view(np.uint64), starts
 
 
 def _groups(extend: bool) -> Callable:
-    """The phrases of each block with their number and count there."""
+    """The keys of each block's phrases, or with ``extend`` of those one word longer, with their counts there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for other, phrases, starts in _rows(batches, extend):
-            n = len(phrases)
+        for row, _, keys, starts in _rows(batches):
+            if extend:
+                _, keys, starts = joined(keys, starts)
+            n = len(keys)
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(other["block"], n), pa.repeat(other["lang"], n), pa.array(np.arange(1, n + 1, dtype=np.int32)), phrases,
-                 pa.array(np.bincount(starts, minlength=n + 1)[1:])], names=["block", "lang", "number", "phrase", "n"])
+                [pa.repeat(row["block"], n), pa.array(np.arange(1, n + 1, dtype=np.int32)), pa.array(keys.view(np.int64)),
+                 pa.array(np.bincount(starts, minlength=n + 1)[1:])], names=["block", "number", "key", "n"])
 
     return run
 
 
 def _keep(extend: bool) -> Callable:
-    """Each block with occurrences of its ``kept`` phrases only."""
+    """Each block with the occurrences of its ``kept`` phrases only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for other, phrases, starts in _rows(batches, extend):
-            kept = np.sort(other["kept"].values.to_numpy())
-            number = np.zeros(len(phrases) + 1, np.int32)
-            number[kept] = np.arange(1, len(kept) + 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(other["lang"], 1), one_list(phrases.take(pa.array(kept - 1))), one_list(pa.array(number[starts]))],
-                names=["lang", "phrases", "starts"])
+        for row, phrases, keys, starts in _rows(batches):
+            kept = np.sort(row["kept"].values.to_numpy()) - 1
+            if extend:
+                pairs, keys, starts = joined(keys, starts)
+                first, second = (phrases.take(pa.array(p[kept])) for p in pairs)
+                phrases = pc.binary_join_element_wise(first, pc.replace_substring_regex(second, "^.* ", ""), " ")
+            else:
+                phrases = phrases.take(pa.array(kept))
+            number = np.zeros(len(keys) + 1, np.int32)
+            number[kept + 1] = np.arange(1, len(kept) + 1)
+            yield relation(row["lang"], phrases, keys[kept], number[starts])
 
     return run
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each phrase starts in each block."""
+    for row, phrases, _, starts in _rows(batches):
+        n = pa.array(np.bincount(starts, minlength=len(phrases) + 1)[1:])
+        yield pa.RecordBatch.from_arrays([pa.repeat(row["lang"], len(phrases)), phrases, n], names=["lang", "phrase", "n"])
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int, block: int, space: Workspace) -> tuple[DataFrame, DataFrame]:
     """All phrases (lang, phrase, words, n) of up to ``longest`` words with ``least`` occurrences
     or more, and the number of words of each language (lang, n)."""
     number = F.monotonically_increasing_id().alias("block")
     blocks = space.write(docs.select("lang", "text").mapInArrow(_words(block), RELATION).select(number, "*"), "words")
+    sizes = blocks.select("lang", F.size(F.array_remove("starts", 0)).cast("long").alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
     found = []
     for words in range(1, longest + 1):
         extend = words > 1
-        groups = space.write(blocks.mapInArrow(_groups(extend), GROUPS), f"groups-{words}")
-        counts = groups.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        if not extend:
-            sizes = space.write(groups.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
-        frequent = space.write(counts.filter(F.col("n") >= least), f"frequent-{words}")
-        found.append(frequent.select("lang", "phrase", F.lit(words).alias("words"), "n"))
-        if words < longest:
-            # merged at any size, as the frequent phrases grow with the corpus
-            kept = groups.join(frequent.hint("merge"), ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list("number").alias("kept"))
-            kept = blocks.join(kept.hint("merge"), "block").mapInArrow(_keep(extend), RELATION)
-            blocks = space.write(kept.select(number, "*"), f"occurrences-{words}")
+        groups = blocks.mapInArrow(_groups(extend), "block long, number int, key long, n long")
+        total = F.sum("n").over(Window.partitionBy("key"))
+        kept = groups.withColumn("total", total).filter(F.col("total") >= least).groupBy("block").agg(F.collect_list("number").alias("kept"))
+        # merged at any size, as the frequent phrases grow with the corpus
+        occurrences = blocks.join(kept.hint("merge"), "block").mapInArrow(_keep(extend), RELATION)
+        blocks = space.write(occurrences.select(number, "*"), f"occurrences-{words}")
+        counts = blocks.select("lang", "phrases", "keys", "starts").mapInArrow(_counts, "lang string, phrase string, n long")
+        counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        found.append(space.write(counts, f"frequent-{words}").select("lang", "phrase", F.lit(words).alias("words"), "n"))
     every = found[0]
     for frequent in found[1:]:
         every = every.union(frequent)
