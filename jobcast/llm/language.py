@@ -12,7 +12,7 @@ take each Viterbi step together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from jobcast.llm.words import encode_words, mix, split_words
+from jobcast.llm.words import encode_words, mix, split_words, text_slices
 
 UNKNOWN = "und"
 #: First code point of each script range, and the script that starts there.
@@ -115,8 +114,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), object)
         for lang in set(langs.tolist()):
-            words, _ = split_words(batch.column("text").filter(pa.array(langs == lang)))
-            if len(words):
+            for texts in text_slices(batch.column("text").filter(pa.array(langs == lang))):
+                words, _ = split_words(texts)
+                if not len(words):
+                    continue
                 distinct, index = encode_words(words)
                 times = np.bincount(index, minlength=len(distinct))
                 slots, word, scripts = letter_groups(distinct)
@@ -158,37 +159,30 @@ def fit_languages(labelled: DataFrame, per_language: int = 2000, smoothing: floa
     return LanguageModel(languages, logs - logs.mean(axis=1, keepdims=True), written, sums / sums.sum())
 
 
-def _label(model, penalty: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m: LanguageModel = model.value
-        for whole in batches:
-            for at in range(0, whole.num_rows, 3000):
-                batch = whole.slice(at, 3000)
-                words, counts = split_words(batch.column("text"), lower=False)
-                n, size = len(counts), len(m.languages)
-                distinct, index = encode_words(words)
-                scores, lettered = m.score(distinct)
-                label = viterbi(scores[index], counts, penalty).astype(np.int64)
-                row = np.repeat(np.arange(n), counts)
-                lettered = lettered[index]
-                votes = np.bincount(row[lettered] * size + label[lettered], minlength=n * size).reshape(n, size)
-                total = votes.sum(axis=1)
-                best = (votes + m.prior / 2).argmax(axis=1)
-                share = votes[np.arange(n), best] / np.maximum(total, 1)
-                names = np.append(np.array(m.languages, object), UNKNOWN)
-                first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (label[1:] != label[:-1]))[: len(row)])
-                begin = np.cumsum(counts) - counts
-                last = np.append(first[1:], len(row))
-                spans = pa.StructArray.from_arrays(
-                    [pa.array(first - begin[row[first]]), pa.array(last - begin[row[first]]), pa.array(names[label[first]], pa.string())],
-                    names=["start", "end", "lang"])
-                offsets = np.searchsorted(row[first], np.arange(n + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-1], pa.array(names[np.where(total > 0, best, size)], pa.string()), pa.array(share),
-                     pa.ListArray.from_arrays(pa.array(offsets), spans)],
-                    names=[*batch.schema.names[:-1], "lang_pred", "score", "spans"])
-
-    return run
+def label_texts(texts: pa.Array, m: LanguageModel, penalty: float) -> pa.StructArray:
+    """Language, share of the words and spans of each text."""
+    words, counts = split_words(texts, lower=False)
+    n, size = len(counts), len(m.languages)
+    distinct, index = encode_words(words)
+    scores, lettered = m.score(distinct)
+    label = viterbi(scores[index], counts, penalty).astype(np.int64)
+    row = np.repeat(np.arange(n), counts)
+    lettered = lettered[index]
+    votes = np.bincount(row[lettered] * size + label[lettered], minlength=n * size).reshape(n, size)
+    total = votes.sum(axis=1)
+    best = (votes + m.prior / 2).argmax(axis=1)
+    share = votes[np.arange(n), best] / np.maximum(total, 1)
+    names = np.append(np.array(m.languages, object), UNKNOWN)
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (label[1:] != label[:-1]))[: len(row)])
+    begin = np.cumsum(counts) - counts
+    last = np.append(first[1:], len(row))
+    spans = pa.StructArray.from_arrays(
+        [pa.array(first - begin[row[first]]), pa.array(last - begin[row[first]]), pa.array(names[label[first]], pa.string())],
+        names=["start", "end", "lang"])
+    offsets = np.searchsorted(row[first], np.arange(n + 1)).astype(np.int32)
+    return pa.StructArray.from_arrays(
+        [pa.array(names[np.where(total > 0, best, size)], pa.string()), pa.array(share),
+         pa.ListArray.from_arrays(pa.array(offsets), spans)], names=["lang_pred", "score", "spans"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: dict[str, Column] | None = None,
@@ -204,10 +198,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: dict[str, Co
     an empty result.
     """
     keep = {"doc_id": F.col("doc_id").cast("long")} if keep is None else keep
-    rows = docs.select(*[c.alias(name) for name, c in keep.items()], F.col(text_col).alias("text"))
-    added = StructType.fromDDL("lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return rows.mapInArrow(_label(shared, penalty), StructType([*rows.schema.fields[:-1], *added.fields]))
+
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([label_texts(part, shared.value, penalty) for part in text_slices(texts)])
+
+    kind = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+    # marked as not deterministic so that a later filter on the labels doesn't compute them twice
+    found = F.arrow_udf(label, kind).asNondeterministic()(F.col(text_col))
+    rows = docs.select(*[c.alias(name) for name, c in keep.items()], found.alias("_label"))
+    return rows.select(*keep, "_label.*")
 
 
 def remainder(id_col: str, parts: int) -> Column:
