@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +45,14 @@ def with_office_hours(rows: DataFrame) -> DataFrame:
 def office_hour_runtime_profile(periods: DataFrame, jobs: DataFrame) -> DataFrame:
     """Jobs, mean runtime and long jobs per office-hour period.
 
-    Periods are matched to job labels on the job key with plain equality.
+    Every job counts once.  Periods are matched to job labels on the job key,
+    where NULL is a value.
     """
-    labels = jobs.select(*JOB_KEY, "target_runtime")
+    labels = jobs.select(*[F.col(c).alias(f"_{c}") for c in JOB_KEY], "target_runtime")
+    same_job = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in JOB_KEY])
     return (
         periods.select(*JOB_KEY, "office_hours")
-        .join(labels, list(JOB_KEY))
+        .join(labels, same_job, "right")
         .groupBy("office_hours")
         .agg(
             F.count(F.lit(1)).alias("jobs"),

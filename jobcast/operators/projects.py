@@ -123,15 +123,11 @@ def attach_project_attributes(jobs: DataFrame, attributes: DataFrame) -> DataFra
 def milestone_phase_runtime(jobs_with_milestone: DataFrame) -> DataFrame:
     """Per milestone class in force at job start: jobs, mean and lower-median runtime.
 
-    A job counts once per distinct class of its calendar entry; a job with no
-    class (NULL or empty) counts for the NULL class.  Jobs are matched back
-    to their label on the job key with plain equality, so a job whose user is
-    NULL takes no part.
+    Every job counts, also one without a user: once per distinct class of its
+    calendar entry, or for the NULL class if it has none (NULL or empty).
     """
     classes = F.array_distinct(F.col("milestone_code_mapping"))
-    exploded = jobs_with_milestone.where(
-        F.col("job_description").isNotNull() & F.col("user_name").isNotNull()
-    ).select(
+    exploded = jobs_with_milestone.select(
         F.explode(F.when(F.size(classes) > 0, classes).otherwise(F.array(F.lit(None).cast("string")))).alias(
             "milestone_class"
         ),

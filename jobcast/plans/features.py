@@ -180,7 +180,7 @@ WITH ex AS (
                        THEN list_distinct(a.milestone_code_mapping) ELSE [NULL] END) AS milestone_class,
            j.target_runtime
     FROM ({_JOBS_WITH_MILESTONE}) a
-    JOIN ({JOB_TABLE_SQL}) j ON a.job_description = j.job_description AND a.user_name = j.user_name
+    JOIN ({JOB_TABLE_SQL}) j ON a.job_description = j.job_description AND a.user_name IS NOT DISTINCT FROM j.user_name
 )
 SELECT milestone_class, count(*) AS jobs, avg(target_runtime) AS mean_runtime,
        CAST(quantile_disc(target_runtime, 0.5) AS DOUBLE) AS median_runtime

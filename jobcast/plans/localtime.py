@@ -76,7 +76,8 @@ OFFICE_HOUR_RUNTIME_PROFILE_SQL = f"""
 SELECT o.office_hours, count(*) AS jobs, avg(j.target_runtime) AS mean_runtime,
        count(*) FILTER (WHERE j.target_runtime > 3600) AS long_jobs
 FROM ({OFFICE_HOURS_SQL}) o
-JOIN ({JOB_TABLE_SQL}) j ON o.job_description = j.job_description AND o.user_name = j.user_name
+RIGHT JOIN ({JOB_TABLE_SQL}) j
+    ON o.job_description IS NOT DISTINCT FROM j.job_description AND o.user_name IS NOT DISTINCT FROM j.user_name
 GROUP BY o.office_hours
 """
 

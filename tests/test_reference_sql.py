@@ -14,7 +14,7 @@ import os
 import pytest
 
 from jobcast.config import Workload
-from jobcast.plans import dataset, features, localtime, log, modelling, streams
+from jobcast.plans import dataset, features, localtime, log, modelling, operations, streams
 from jobcast.plans.workload import RuntimeWorkload
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
@@ -34,6 +34,10 @@ CASES = {
     "memory_efficiency": (log.memory_efficiency, log.MEMORY_EFFICIENCY_SQL),
     "project_runtime_report": (log.project_runtime_report, log.PROJECT_RUNTIME_REPORT_SQL),
     "runaway_jobs": (log.runaway_jobs, log.RUNAWAY_JOBS_SQL),
+    "run_history": (operations.run_history, operations.RUN_HISTORY_SQL),
+    "failure_streaks": (operations.failure_streaks, operations.FAILURE_STREAKS_SQL),
+    "hourly_slot_usage": (operations.hourly_slot_usage, operations.HOURLY_SLOT_USAGE_SQL),
+    "team_compute_rollup": (operations.team_compute_rollup, operations.TEAM_COMPUTE_ROLLUP_SQL),
     "milestone_calendar": (features.milestone_calendar, features.MILESTONE_CALENDAR_SQL),
     "asof_milestone": (features.asof_milestone, features.ASOF_MILESTONE_SQL),
     "project_attributes": (features.project_attributes, features.PROJECT_ATTRIBUTES_SQL),
