@@ -77,6 +77,7 @@ class ModelSpec:
     learner: str  # "tree" or "gbt"
     params: dict = field(default_factory=dict)
     relative: bool = False  # weight rows by 1 / (1 + label), so that long runs don't outweigh the rest
+    numeric: tuple[str, ...] = NUMERIC
 
 
 def model_specs(cfg: Workload) -> dict[str, ModelSpec]:
@@ -100,14 +101,14 @@ def model_specs(cfg: Workload) -> dict[str, ModelSpec]:
     }
 
 
-def numeric_means(train: DataFrame) -> dict[str, float]:
+def numeric_means(train: DataFrame, columns: tuple[str, ...] = NUMERIC) -> dict[str, float]:
     """Training mean of each numeric feature (0 when a column is all NULL)."""
-    row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in NUMERIC]).first()
-    return {c: (row[c] if row[c] is not None else 0.0) for c in NUMERIC}
+    row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    return {c: (row[c] if row[c] is not None else 0.0) for c in columns}
 
 
 def _numeric_values(means: dict[str, float]) -> list[Column]:
-    return [F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in NUMERIC]
+    return [F.coalesce(F.col(c).cast("double"), F.lit(mean)) for c, mean in means.items()]
 
 
 @dataclass
@@ -184,7 +185,7 @@ def fit_model(train: DataFrame, spec: ModelSpec, folds: int = 5, prior_weight: f
     """
     y = log_label(F.col(LABEL)) if spec.log_target else F.col(LABEL)
     rows = train.withColumn("_y", y)
-    means = numeric_means(rows)
+    means = numeric_means(rows, spec.numeric)
     space = Workspace(train.sparkSession)
     if spec.encoder == "binary":
         codes = encoding.binary_code_table(rows, F.array(F.lit(spec.name)), CATEGORICAL)

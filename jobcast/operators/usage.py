@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobcast.functions.text import first_segment
 from jobcast.functions.time import floor_minutes
 from jobcast.workspace import Workspace
 
@@ -72,3 +73,26 @@ def team_compute_rollup(staff: DataFrame, runs: DataFrame, space: Workspace) ->
         F.count(F.lit(1)).alias("people"), F.max("steps").alias("levels"), F.coalesce(F.sum("runs"), F.lit(0)).alias("runs"),
         (F.coalesce(F.sum("core_seconds"), F.lit(0)) / 3600).alias("core_hours"))
     return team.join(direct, "manager").select("manager", "direct_reports", "people", "levels", "runs", "core_hours")
+
+
+def compute_chargeback(runs: DataFrame, catalog: DataFrame, directory: DataFrame) -> DataFrame:
+    """Runs and core hours per month, project and the unit (bl, pl) of the user at submission.
+
+    A run whose alias names several projects is charged to them in equal
+    shares.  Directory snapshots hold until the user's next one, so each run
+    meets one of them at most.
+    """
+    ids = catalog.groupBy(F.col("alias").alias("_alias")).agg(F.collect_set("project_id").alias("_ids"))
+    start = first_segment(F.col("project_name"))
+    own = F.array(F.when(F.length("_start") == 6, F.col("_start")))
+    core_hours = F.coalesce("job_run_time", F.lit(0)) * F.coalesce("num_slots", F.lit(1)) / 3600
+    charged = runs.withColumn("_start", start).join(ids, F.lower("_start") == F.col("_alias"), "left").select(
+        F.trunc(F.to_date("start_time_gmt"), "month").alias("month"), "user_name", "submit_time_gmt",
+        F.coalesce("_ids", own).alias("_projects"), core_hours.alias("_core_hours"))
+
+    until = F.lead("ingested_at").over(Window.partitionBy("user_name").orderBy("ingested_at"))
+    units = directory.select(F.col("user_name").alias("_user"), "bl", "pl", F.col("ingested_at").alias("_from"), until.alias("_until"))
+    then = (F.col("_from") <= F.col("submit_time_gmt")) & (F.col("_until").isNull() | (F.col("submit_time_gmt") < F.col("_until")))
+    placed = charged.join(units, (F.col("user_name") == F.col("_user")) & then, "left")
+    shares = placed.select("month", F.explode("_projects").alias("project_id"), "bl", "pl", (F.col("_core_hours") / F.size("_projects")).alias("_share"))
+    return shares.groupBy("month", "project_id", "bl", "pl").agg(F.count(F.lit(1)).alias("runs"), F.sum("_share").alias("core_hours"))

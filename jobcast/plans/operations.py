@@ -1,4 +1,4 @@
-"""Jobs for those who run the cluster: run history, failures, load and use by team."""
+"""Jobs for those who run the cluster: run history, failures, load, bills and kinds of command."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobcast.config import DEFAULT
-from jobcast.operators import history, usage
+from jobcast.operators import history, spelling, templates, usage
 from jobcast.operators.log_reports import one_row_per_run
 from jobcast.operators.users import latest_snapshot
+from jobcast.plans.log import ALIAS_CATALOG_SQL, UNRESOLVED_PROJECT_STRINGS_SQL, unresolved_project_strings
+from jobcast.plans.workload import RuntimeWorkload
 from jobcast.sources import Tables
 from jobcast.workspace import Workspace
 
@@ -37,6 +39,30 @@ def team_compute_rollup(spark: SparkSession, root: str) -> DataFrame:
     return usage.team_compute_rollup(latest_snapshot(tables.staff_directory), one_row_per_run(tables.job_runs), Workspace(spark))
 
 
+def compute_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly core hours per project and unit; every run is charged once."""
+    work = RuntimeWorkload(spark, root)
+    return usage.compute_chargeback(one_row_per_run(work.tables.job_runs), work.catalog, work.tables.staff_directory)
+
+
+def alias_suggestions(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """Known aliases that are spelled almost like project strings which resolve to nothing."""
+    unresolved = Workspace(spark).write(unresolved_project_strings(spark, root), "unresolved")
+    return spelling.alias_suggestions(unresolved, RuntimeWorkload(spark, root).catalog, max_distance)
+
+
+def command_templates(spark: SparkSession, root: str, min_share: float = 0.01, workspace: Workspace | None = None) -> DataFrame:
+    """How often and how long each kind of command runs.
+
+    The template of every run is written to the workspace as ``run_templates``.
+    """
+    runs = one_row_per_run(Tables(spark, root).job_runs.select("row_sha2", "user_name", "job_cmd", "job_run_time"))
+    by_run = templates.command_templates(runs, min_share).select("row_sha2", "user_name", "job_run_time", "template")
+    written = (workspace or Workspace(spark)).write(by_run, "run_templates")
+    return written.groupBy("template").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_distinct("user_name").alias("users"), F.avg("job_run_time").alias("mean_runtime"))
+
+
 # --- Reference SQL (DuckDB dialect) -------------------------------------
 _RUNS = "SELECT * FROM job_runs QUALIFY row_number() OVER (PARTITION BY row_sha2) = 1"
 
@@ -117,3 +143,47 @@ SELECT manager, (SELECT count(DISTINCT user_name) FROM staff WHERE boss = manage
        max(steps) AS levels, CAST(coalesce(sum(runs), 0) AS BIGINT) AS runs, coalesce(sum(core_seconds), 0) / 3600.0 AS core_hours
 FROM team LEFT JOIN used ON member = user_name GROUP BY manager
 """
+
+COMPUTE_CHARGEBACK_SQL = f"""
+WITH catalog AS ({ALIAS_CATALOG_SQL}),
+runs AS (
+    SELECT *, split_part(project_name, '.', 1) AS start, coalesce(job_run_time, 0) * coalesce(num_slots, 1) / 3600.0 AS core_hours
+    FROM ({_RUNS})
+),
+charged AS (
+    SELECT r.*, CASE WHEN c.project_id IS NOT NULL THEN c.project_id WHEN length(start) = 6 THEN start END AS charged_id,
+           count(*) OVER (PARTITION BY row_sha2) AS shares
+    FROM runs r LEFT JOIN catalog c ON lower(start) = c.alias
+)
+SELECT CAST(date_trunc('month', start_time_gmt) AS DATE) AS month, charged_id AS project_id, d.bl, d.pl,
+       count(*) AS runs, sum(core_hours / shares) AS core_hours
+FROM charged c LEFT JOIN staff_directory d ON d.user_name = c.user_name AND d.ingested_at = (
+    SELECT max(ingested_at) FROM staff_directory e WHERE e.user_name = c.user_name AND e.ingested_at <= c.submit_time_gmt)
+GROUP BY ALL
+"""
+
+ALIAS_SUGGESTIONS_SQL = f"""
+WITH aliases AS (SELECT alias, list_sort(list(DISTINCT project_id)) AS project_ids FROM ({ALIAS_CATALOG_SQL}) GROUP BY alias)
+SELECT project_name, alias, CAST(levenshtein(lower(split_part(project_name, '.', 1)), alias) AS INTEGER) AS distance, project_ids, runs
+FROM ({UNRESOLVED_PROJECT_STRINGS_SQL}), aliases
+WHERE levenshtein(lower(split_part(project_name, '.', 1)), alias) <= 2
+"""
+
+COMMAND_TEMPLATES_SQL = f"""
+WITH runs AS (
+    SELECT *, list_filter(regexp_split_to_array(job_cmd, '[ \\t\\n\\r]+'), lambda w: w <> '') AS words FROM ({_RUNS}) WHERE job_cmd IS NOT NULL
+),
+common AS (
+    SELECT word FROM (SELECT unnest(list_distinct(words)) AS word FROM runs)
+    GROUP BY word HAVING count(*) >= 0.01 * (SELECT count(*) FROM runs)
+),
+placed AS (SELECT row_sha2, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM runs),
+masked AS (
+    SELECT row_sha2, place, coalesce(c.word, '<*>') AS shown, c.word IS NULL AS hidden,
+           lag(c.word IS NULL, 1, false) OVER (PARTITION BY row_sha2 ORDER BY place) AS hidden_before
+    FROM placed p LEFT JOIN common c ON p.word = c.word
+),
+shown AS (SELECT row_sha2, string_agg(shown, ' ' ORDER BY place) AS template FROM masked WHERE NOT (hidden AND hidden_before) GROUP BY row_sha2)
+SELECT coalesce(template, '') AS template, count(*) AS runs, count(DISTINCT user_name) AS users, avg(job_run_time) AS mean_runtime
+FROM runs LEFT JOIN shown USING (row_sha2) GROUP BY ALL
+"""

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from jobcast.config import Workload
-from jobcast.operators import history, localtime, projects, usage
+from jobcast.operators import history, localtime, projects, spelling, templates, usage
 from jobcast.plans import features, log
 from jobcast.plans import localtime as localtime_jobs
 from jobcast.workspace import Workspace
@@ -88,3 +89,42 @@ def test_jobs_without_a_user_count_in_the_profiles(spark, small_root):
     periods = nobody.select("job_description", "user_name", F.lit(None).cast("string").alias("office_hours"))
     assert [tuple(r) for r in localtime.office_hour_runtime_profile(periods, nobody).collect()] == [(None, 2, 5.0, 0)]
     assert features.milestone_phase_runtime(spark, small_root).count() > 0
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_suggestions_match_all_edit_distances(spark):
+    rng = random.Random(9)
+    names = ["".join(rng.choice("abcü") for _ in range(rng.randrange(0, 8))) for _ in range(120)]
+    aliases = {n + rng.choice(["", "a", "漢"]) for n in names[:50]} | {"a" * 30}
+    strings = {n.upper() + rng.choice(["", ".x"]) for n in names[40:]} | {"b" * 200}
+    unresolved = spark.createDataFrame([(s, 1) for s in strings] + [(None, 4)], "project_name string, runs long")
+    catalog = spark.createDataFrame([(i, a) for a in aliases for i in ("2", "1")], "project_id string, alias string")
+    for most in (1, 2):
+        got = {(r.project_name, r.alias, r.distance) for r in spelling.alias_suggestions(unresolved, catalog, most).collect()}
+        every = {(s, a, edits(s.split(".")[0].lower(), a)) for s in strings for a in aliases}
+        assert got == {x for x in every if x[2] <= most} and got
+
+
+def test_templates_mask_what_varies(spark):
+    commands = ["run_a -x 7  -seed 41", "run_a\t-seed 5", "run_a -seed 6 7 8\n", "run_a y -seed", "", " 9", None]
+    rows = table(spark, "job_runs", [run(str(i), "p", job_cmd=c) for i, c in enumerate(commands)])
+    got = {r.row_sha2: r.template for r in templates.command_templates(rows, min_share=0.5).collect()}
+    assert got == {"0": "run_a <*> -seed <*>", "1": "run_a -seed <*>", "2": "run_a -seed <*>", "3": "run_a <*> -seed", "4": "", "5": "<*>"}
+
+
+def test_every_core_hour_is_charged_once(spark):
+    rows = [run("a", "Alpha.1", job_run_time=7200, num_slots=None), run("b", "123456.x", job_run_time=3600), run("c", "odd", user_name=None)]
+    catalog = spark.createDataFrame([("100001", "alpha"), ("100002", "alpha")], "project_id string, alias string")
+    snapshots = [{"user_name": "u1", "bl": bl, "ingested_at": dt.datetime(2023, 12, day)} for bl, day in (("old", 1), ("new", 20))]
+    snapshots.append({"user_name": "u1", "bl": "later", "ingested_at": dt.datetime(2024, 2, 1)})
+    bill = usage.compute_chargeback(table(spark, "job_runs", rows), catalog, table(spark, "staff_directory", snapshots)).collect()
+    assert {(r.project_id, r.bl, r.runs, round(r.core_hours, 6)) for r in bill} == {
+        ("100001", "new", 1, 1.0), ("100002", "new", 1, 1.0), ("123456", "new", 1, 1.0), (None, None, 1, round(100 / 3600, 6))}

@@ -38,6 +38,9 @@ CASES = {
     "failure_streaks": (operations.failure_streaks, operations.FAILURE_STREAKS_SQL),
     "hourly_slot_usage": (operations.hourly_slot_usage, operations.HOURLY_SLOT_USAGE_SQL),
     "team_compute_rollup": (operations.team_compute_rollup, operations.TEAM_COMPUTE_ROLLUP_SQL),
+    "compute_chargeback": (operations.compute_chargeback, operations.COMPUTE_CHARGEBACK_SQL),
+    "alias_suggestions": (operations.alias_suggestions, operations.ALIAS_SUGGESTIONS_SQL),
+    "command_templates": (operations.command_templates, operations.COMMAND_TEMPLATES_SQL),
     "milestone_calendar": (features.milestone_calendar, features.MILESTONE_CALENDAR_SQL),
     "asof_milestone": (features.asof_milestone, features.ASOF_MILESTONE_SQL),
     "project_attributes": (features.project_attributes, features.PROJECT_ATTRIBUTES_SQL),
