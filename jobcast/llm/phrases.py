@@ -28,7 +28,10 @@ from jobcast.workspace import Workspace
 BLOCK_BYTES = 6 << 20
 #: Ends pieces of text in the word stream; no word can hold it.
 END = "."
-RELATION = "lang string, phrases array<string>, keys array<long>, starts array<int>"
+#: ``held`` packs the phrases of a block and where each starts; ``size`` is the number of starts.
+RELATION = "lang string, size long, held binary"
+#: Bits of the numbers that stand for phrases.
+KEY_BITS = np.uint64(48)
 
 
 def one_list(values: pa.Array) -> pa.ListArray:
@@ -36,10 +39,20 @@ def one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def relation(lang: pa.Scalar, phrases: pa.Array, keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+def relation(lang: pa.Scalar, phrases: pa.Array, starts: np.ndarray) -> pa.RecordBatch:
     """One block of an occurrence relation."""
-    lists = [one_list(x) for x in (phrases, pa.array(keys.view(np.int64)), pa.array(starts))]
-    return pa.RecordBatch.from_arrays([pa.repeat(lang, 1), *lists], names=["lang", "phrases", "keys", "starts"])
+    lists = pa.RecordBatch.from_arrays([one_list(phrases), one_list(pa.array(starts.astype(np.min_scalar_type(len(phrases)))))], names=["phrases", "starts"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, lists.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(lists)
+    held = pa.array([sink.getvalue().to_pybytes()], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, 1), pa.array([np.count_nonzero(starts)]), held], names=["lang", "size", "held"])
+
+
+def unpacked(held: pa.Scalar) -> tuple[pa.Array, np.ndarray]:
+    """The phrases and starts of a block."""
+    lists = pa.ipc.open_stream(held.as_buffer()).read_next_batch()
+    return lists.column("phrases").values, lists.column("starts").values.to_numpy().astype(np.int32)
 
 
 def word_stream(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -60,8 +73,7 @@ def _words(size: int) -> Callable:
         rows = pa.Table.from_batches(held)
         for lang in pc.unique(rows["lang"]):
             words, starts = word_stream(rows["text"].filter(pc.equal(rows["lang"], lang)).combine_chunks())
-            keys = mix(hash_words(words) + hash_words(pa.array([lang.as_py()])))
-            yield relation(lang, words, keys, starts)
+            yield relation(lang, words, starts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
@@ -80,41 +92,41 @@ def _words(size: int) -> Callable:
     return run
 
 
-def joined(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join neighbouring positions into phrases one word longer: the two phrases (from 0) that
-    each consists of, its key, and where it starts (numbers from 1).
+def joined(size: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join neighbouring positions into phrases one word longer: the two of the ``size`` phrases
+    (from 0) that each consists of, and where it starts (numbers from 1).
 
     Two phrases that start at neighbouring words lie in one piece of text, since
     positions between pieces hold no phrase.
     """
+    size = max(size, 1)
     at = np.flatnonzero((starts[:-1] > 0) & (starts[1:] > 0))
-    pairs = (starts[at].astype(np.int64) - 1) * max(len(keys), 1) + starts[at + 1] - 1
-    pairs, number = np.unique(pairs, return_inverse=True)
+    pairs, number = np.unique((starts[at].astype(np.int64) - 1) * size + starts[at + 1] - 1, return_inverse=True)
     longer = np.zeros(len(starts), np.int32)
     longer[at] = number + 1
-    pairs = np.stack(np.divmod(pairs, max(len(keys), 1)))
-    return pairs, mix(keys[pairs[0]] * MULTIPLIER + keys[pairs[1]]), longer
+    return *np.divmod(pairs, size), longer
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array, np.ndarray, np.ndarray]]:
-    """Each block's other columns, phrases, keys and starts."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i] for name in batch.schema.names}
-            keys, starts = (row.pop(name).values.to_numpy() for name in ("keys", "starts"))
-            yield row, row.pop("phrases").values, keys.view(np.uint64), starts
+            yield {name: batch.column(name)[i] for name in batch.schema.names}
 
 
 def _groups(extend: bool) -> Callable:
     """The keys of each block's phrases, or with ``extend`` of those one word longer, with their counts there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, _, keys, starts in _rows(batches):
+        for row in _rows(batches):
+            phrases, starts = unpacked(row["held"])
+            keys = hash_words(phrases)
             if extend:
-                _, keys, starts = joined(keys, starts)
+                first, second, starts = joined(len(phrases), starts)
+                keys = keys[first] * MULTIPLIER + keys[second]
+            keys = mix(keys + hash_words(pa.array([row["lang"].as_py()]))) >> (np.uint64(64) - KEY_BITS)
             n = len(keys)
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(row["block"], n), pa.array(np.arange(1, n + 1, dtype=np.int32)), pa.array(keys.view(np.int64)),
+                [pa.repeat(row["block"], n), pa.array(np.arange(1, n + 1, dtype=np.int32)), pa.array(keys.astype(np.int64)),
                  pa.array(np.bincount(starts, minlength=n + 1)[1:])], names=["block", "number", "key", "n"])
 
     return run
@@ -124,24 +136,27 @@ def _keep(extend: bool) -> Callable:
     """Each block with the occurrences of its ``kept`` phrases only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, phrases, keys, starts in _rows(batches):
+        for row in _rows(batches):
+            phrases, starts = unpacked(row["held"])
             kept = np.sort(row["kept"].values.to_numpy()) - 1
             if extend:
-                pairs, keys, starts = joined(keys, starts)
-                first, second = (phrases.take(pa.array(p[kept])) for p in pairs)
+                first, second, starts = joined(len(phrases), starts)
+                number = np.zeros(len(first) + 1, np.int32)
+                first, second = (phrases.take(pa.array(part[kept])) for part in (first, second))
                 phrases = pc.binary_join_element_wise(first, pc.replace_substring_regex(second, "^.* ", ""), " ")
             else:
+                number = np.zeros(len(phrases) + 1, np.int32)
                 phrases = phrases.take(pa.array(kept))
-            number = np.zeros(len(keys) + 1, np.int32)
             number[kept + 1] = np.arange(1, len(kept) + 1)
-            yield relation(row["lang"], phrases, keys[kept], number[starts])
+            yield relation(row["lang"], phrases, number[starts])
 
     return run
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each phrase starts in each block."""
-    for row, phrases, _, starts in _rows(batches):
+    for row in _rows(batches):
+        phrases, starts = unpacked(row["held"])
         n = pa.array(np.bincount(starts, minlength=len(phrases) + 1)[1:])
         yield pa.RecordBatch.from_arrays([pa.repeat(row["lang"], len(phrases)), phrases, n], names=["lang", "phrase", "n"])
 
@@ -151,7 +166,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, block: int, spac
     or more, and the number of words of each language (lang, n)."""
     number = F.monotonically_increasing_id().alias("block")
     blocks = space.write(docs.select("lang", "text").mapInArrow(_words(block), RELATION).select(number, "*"), "words")
-    sizes = blocks.select("lang", F.size(F.array_remove("starts", 0)).cast("long").alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = blocks.groupBy("lang").agg(F.sum("size").alias("n"))
     found = []
     for words in range(1, longest + 1):
         extend = words > 1
@@ -161,7 +176,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, block: int, spac
         # merged at any size, as the frequent phrases grow with the corpus
         occurrences = blocks.join(kept.hint("merge"), "block").mapInArrow(_keep(extend), RELATION)
         blocks = space.write(occurrences.select(number, "*"), f"occurrences-{words}")
-        counts = blocks.select("lang", "phrases", "keys", "starts").mapInArrow(_counts, "lang string, phrase string, n long")
+        counts = blocks.select("lang", "held").mapInArrow(_counts, "lang string, phrase string, n long")
         counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
         found.append(space.write(counts, f"frequent-{words}").select("lang", "phrase", F.lit(words).alias("words"), "n"))
     every = found[0]
