@@ -25,7 +25,7 @@ from jobcast.llm.words import MULTIPLIER, hash_words, mix, text_slices
 from jobcast.workspace import Workspace
 
 #: Bytes of text that a task makes into blocks at once.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 #: Ends pieces of text in the word stream; no word can hold it.
 END = "."
 #: ``held`` packs the phrases of a block and where each starts; ``size`` is the number of starts.
