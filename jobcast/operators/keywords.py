@@ -29,8 +29,8 @@ def labelled_rows(train: DataFrame) -> DataFrame:
 def frequent_tools(labelled: DataFrame, min_count: int) -> DataFrame:
     """Tools (leading blanks removed) on more than ``min_count`` labelled rows."""
     return (
-        labelled.select(F.explode("tool").alias("_t"))
-        .groupBy(F.ltrim("_t").alias("tool"))
+        labelled.select(F.explode(F.array_distinct(F.transform("tool", lambda t: F.ltrim(t)))).alias("tool"))
+        .groupBy("tool")
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > min_count)
     )

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from jobcast.config import Workload
-from jobcast.operators import history, localtime, projects, spelling, templates, usage
+from jobcast.operators import history, keywords, localtime, projects, spelling, templates, usage
 from jobcast.plans import features, log
 from jobcast.plans import localtime as localtime_jobs
 from jobcast.workspace import Workspace
@@ -128,3 +128,8 @@ def test_every_core_hour_is_charged_once(spark):
     bill = usage.compute_chargeback(table(spark, "job_runs", rows), catalog, table(spark, "staff_directory", snapshots)).collect()
     assert {(r.project_id, r.bl, r.runs, round(r.core_hours, 6)) for r in bill} == {
         ("100001", "new", 1, 1.0), ("100002", "new", 1, 1.0), ("123456", "new", 1, 1.0), (None, None, 1, round(100 / 3600, 6))}
+
+
+def test_a_row_counts_once_for_a_tool_it_names_twice(spark):
+    rows = spark.createDataFrame([([" b", "b", "c"],), (["b"],)], "tool array<string>")
+    assert {tuple(r) for r in keywords.frequent_tools(rows, 0).collect()} == {("b", 2), ("c", 1)}

@@ -77,6 +77,7 @@ CASES = {
     "runtime_log_label": (modelling.runtime_log_label, modelling.RUNTIME_LOG_LABEL_SQL),
     "binary_encoding": (modelling.binary_encoding, modelling.BINARY_ENCODING_SQL),
     "baseline_runtime_metrics": (modelling.baseline_runtime_metrics, modelling.BASELINE_RUNTIME_METRICS_SQL),
+    "feature_drift": (modelling.feature_drift, modelling.FEATURE_DRIFT_SQL),
     "streaming_log_ingest": (streams.streaming_log_ingest, streams.STREAMING_LOG_INGEST_SQL),
     "streaming_job_stats": (streams.streaming_job_stats, streams.STREAMING_JOB_STATS_SQL),
     "streaming_daily_runtime": (streams.streaming_daily_runtime, streams.STREAMING_DAILY_RUNTIME_SQL),
