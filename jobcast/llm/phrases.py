@@ -6,9 +6,11 @@ phrases, and one number per word position.  Joining neighbouring positions
 gives the phrases one word longer; they are counted over the whole corpus, and
 only occurrences of frequent ones stay for the next length.
 
-Blocks send a number for each phrase once, with its count, so a very common
-phrase costs a row per block and not per occurrence.  Two phrases may share a
-number, which can only keep one too many; those that stay are counted by text.
+Blocks send a key for each phrase once, with its count, so a very common phrase
+costs a row per block and not per occurrence.  The keys of frequent phrases go
+back to the blocks as a bitmap, and the blocks themselves are never shuffled.
+Two phrases may share a key or bit, which can only keep one too many; those that
+stay are counted by text.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ BLOCK_BYTES = 3 << 20
 END = "."
 #: ``held`` packs the phrases of a block and where each starts; ``size`` is the number of starts.
 RELATION = "lang string, size long, held binary"
-#: Bits of the numbers that stand for phrases.
+#: Bits of the keys that stand for phrases.
 KEY_BITS = np.uint64(48)
+#: Largest bitmap of frequent keys (128 MB).
+MOST_BITS = 1 << 30
 
 
 def one_list(values: pa.Array) -> pa.ListArray:
@@ -113,42 +117,64 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(name)[i] for name in batch.schema.names}
 
 
+class Step:
+    """The phrases of a block, or with ``extend`` those one word longer, by their keys."""
+
+    def __init__(self, row: dict, extend: bool):
+        self.phrases, self.starts = unpacked(row["held"])
+        keys, self.parts = hash_words(self.phrases), None
+        if extend:
+            first, second, self.starts = joined(len(self.phrases), self.starts)
+            keys, self.parts = keys[first] * MULTIPLIER + keys[second], (first, second)
+        self.keys = mix(keys + hash_words(pa.array([row["lang"].as_py()]))) >> (np.uint64(64) - KEY_BITS)
+
+    def texts(self, kept: np.ndarray) -> pa.Array:
+        if self.parts is None:
+            return self.phrases.take(pa.array(kept))
+        first, second = (self.phrases.take(pa.array(part[kept])) for part in self.parts)
+        return pc.binary_join_element_wise(first, pc.replace_substring_regex(second, "^.* ", ""), " ")
+
+
 def _groups(extend: bool) -> Callable:
-    """The keys of each block's phrases, or with ``extend`` of those one word longer, with their counts there."""
+    """The keys of each block's phrases with their counts there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            phrases, starts = unpacked(row["held"])
-            keys = hash_words(phrases)
-            if extend:
-                first, second, starts = joined(len(phrases), starts)
-                keys = keys[first] * MULTIPLIER + keys[second]
-            keys = mix(keys + hash_words(pa.array([row["lang"].as_py()]))) >> (np.uint64(64) - KEY_BITS)
-            n = len(keys)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(row["block"], n), pa.array(np.arange(1, n + 1, dtype=np.int32)), pa.array(keys.astype(np.int64)),
-                 pa.array(np.bincount(starts, minlength=n + 1)[1:])], names=["block", "number", "key", "n"])
+            step = Step(row, extend)
+            n = np.bincount(step.starts, minlength=len(step.keys) + 1)[1:]
+            yield pa.RecordBatch.from_arrays([pa.array(step.keys.astype(np.int64)), pa.array(n)], names=["key", "n"])
 
     return run
 
 
-def _keep(extend: bool) -> Callable:
-    """Each block with the occurrences of its ``kept`` phrases only."""
+def key_filter(frequent: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for each key in ``frequent``; others share one of these bits now and then.
+
+    It has 32 bits a key or more, up to ``MOST_BITS`` in all, so its size is
+    bounded.  Beyond that more keys share bits, which costs work, not phrases.
+    """
+    bits = 1 << min(max(20, (32 * frequent.count()).bit_length()), MOST_BITS.bit_length() - 1)
+    at = F.col("key") % bits + 1
+    parts = frequent.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    held = np.zeros(bits // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        part = np.frombuffer(row["bits"], np.uint8)
+        held[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+    return held
+
+
+def _keep(extend: bool, frequent) -> Callable:
+    """Each block with the occurrences of phrases in the broadcast ``key_filter`` only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = frequent.value
         for row in _rows(batches):
-            phrases, starts = unpacked(row["held"])
-            kept = np.sort(row["kept"].values.to_numpy()) - 1
-            if extend:
-                first, second, starts = joined(len(phrases), starts)
-                number = np.zeros(len(first) + 1, np.int32)
-                first, second = (phrases.take(pa.array(part[kept])) for part in (first, second))
-                phrases = pc.binary_join_element_wise(first, pc.replace_substring_regex(second, "^.* ", ""), " ")
-            else:
-                number = np.zeros(len(phrases) + 1, np.int32)
-                phrases = phrases.take(pa.array(kept))
+            step = Step(row, extend)
+            at = (step.keys % np.uint64(8 * len(held))).astype(np.int64)
+            kept = np.flatnonzero(held[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+            number = np.zeros(len(step.keys) + 1, np.int32)
             number[kept + 1] = np.arange(1, len(kept) + 1)
-            yield relation(row["lang"], phrases, number[starts])
+            yield relation(row["lang"], step.texts(kept), number[step.starts])
 
     return run
 
@@ -164,18 +190,15 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def frequent_phrases(docs: DataFrame, least: int, longest: int, block: int, space: Workspace) -> tuple[DataFrame, DataFrame]:
     """All phrases (lang, phrase, words, n) of up to ``longest`` words with ``least`` occurrences
     or more, and the number of words of each language (lang, n)."""
-    number = F.monotonically_increasing_id().alias("block")
-    blocks = space.write(docs.select("lang", "text").mapInArrow(_words(block), RELATION).select(number, "*"), "words")
+    blocks = space.write(docs.select("lang", "text").mapInArrow(_words(block), RELATION), "words")
     sizes = blocks.groupBy("lang").agg(F.sum("size").alias("n"))
     found = []
     for words in range(1, longest + 1):
         extend = words > 1
-        groups = blocks.mapInArrow(_groups(extend), "block long, number int, key long, n long")
-        total = F.sum("n").over(Window.partitionBy("key"))
-        kept = groups.withColumn("total", total).filter(F.col("total") >= least).groupBy("block").agg(F.collect_list("number").alias("kept"))
-        # merged at any size, as the frequent phrases grow with the corpus
-        occurrences = blocks.join(kept.hint("merge"), "block").mapInArrow(_keep(extend), RELATION)
-        blocks = space.write(occurrences.select(number, "*"), f"occurrences-{words}")
+        groups = blocks.mapInArrow(_groups(extend), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        frequent = key_filter(space.write(groups.filter(F.col("n") >= least).select("key"), f"keys-{words}"))
+        shared = docs.sparkSession.sparkContext.broadcast(frequent)
+        blocks = space.write(blocks.mapInArrow(_keep(extend, shared), RELATION), f"occurrences-{words}")
         counts = blocks.select("lang", "held").mapInArrow(_counts, "lang string, phrase string, n long")
         counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
         found.append(space.write(counts, f"frequent-{words}").select("lang", "phrase", F.lit(words).alias("words"), "n"))

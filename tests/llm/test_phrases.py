@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from jobcast.llm import phrases
@@ -62,3 +63,11 @@ def test_no_phrases(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert phrases.mine_phrases(empty).collect() == []
     assert phrases.mine_phrases(spark.createDataFrame([(1, None, None, None, None), (2, "a", "en", None, None)], SCHEMA)).collect() == []
+
+
+def test_a_full_bitmap_loses_and_adds_nothing(spark, monkeypatch):
+    rows = [(i, "red green blue, " * (i % 3 + 1) + f"w{i}", "en", None, None) for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    expected = phrases.mine_phrases(docs, least=10).collect()
+    monkeypatch.setattr(phrases, "key_filter", lambda frequent: np.full(4096, 255, np.uint8))
+    assert expected and phrases.mine_phrases(docs, least=10).collect() == expected
