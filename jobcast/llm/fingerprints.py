@@ -1,6 +1,7 @@
 """Document fingerprints from closed syncmers.
 
-A text is cut into pieces: words, longer ones in runs of ``PIECE`` letters.  Of
+A text is cut into pieces: words, longer ones in runs of ``PIECE`` letters, and
+single characters in scripts that put no blanks between words.  Of
 all runs of ``k`` pieces, those are chosen whose smallest piece (by hash) lies
 at either edge.  The choice depends on the run alone, so a passage keeps its
 anchors wherever it stands, and neighbouring anchors are never more than k
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 PIECE = 6
+#: Scripts without blanks between words.
+UNSPACED = "\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}"
 
 
 def closed_syncmers(text: Column, k: int = 5) -> Column:
@@ -25,7 +28,7 @@ def closed_syncmers(text: Column, k: int = 5) -> Column:
     With fewer than ``k`` pieces every piece is an anchor; null, empty and
     blank texts have none.
     """
-    pieces = F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(f"\\S{{1,{PIECE}}}"), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(f"[{UNSPACED}]|[^\\s{UNSPACED}]{{1,{PIECE}}}"), F.lit(0))
 
     def anchors(h: Column) -> Column:
         edge = lambda i: F.least(F.element_at(h, i), F.element_at(h, i + (k - 1)))

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,31 @@ def test_passages_repeat_exactly_and_with_edits(spark):
     assert got[1] == (1, [(30, 90, 0, 60)]) and got[7] == (1, [(30, 90, 0, 60)])
     assert got[3] == (3, [(0, 90, 2, 87)])
     assert all(not got[i][1] for i in (0, 2, 4, 5, 6))
+
+
+def test_changed_words_near_the_ends_stay_in_a_passage():
+    rng = random.Random(6)
+    y = np.array([rng.randrange(10**9) for _ in range(100)])
+    x = np.concatenate([np.arange(30), y[20:80], np.arange(30)])
+    x[[36, 84]] = -1  # changed words on both sides of the only anchors
+    assert passages.align(x, y, [45, 60], [35, 50]) == (30, 90, 20, 80, 58)
+    x[33] = -1  # now fewer than four in five words agree beyond word 37
+    assert passages.align(x, y, [45, 60], [35, 50]) == (37, 90, 27, 80, 52)
+    assert passages.align(x[40:80], y, [5, 20], [35, 50]) == (0, 40, 30, 70, 40)
+
+
+def test_numbers_without_a_country_code_are_found(spark):
+    # made-up phone numbers; a third has the country code that confirms it
+    rows = [(i, f"word{i} {'+1 ' if i % 3 == 0 else ''}(509) 555-{1000 + i} and version 1.{i}.3.999 end", None, None, None) for i in range(900)]
+    found = personal_data.documents_with_spans(frame(spark, rows))
+    got = found.select(F.col("row.doc_id").alias("id"), personal_data.redact(F.col("text"), F.col("spans")).alias("t")).collect()
+    assert {r.t for r in got if r.id in (1, 2)} == {"word1 [TELEPHONE] and version 1.1.3.999 end", "word2 [TELEPHONE] and version 1.2.3.999 end"}
+    assert all("[TELEPHONE]" in r.t or "[PHONE]" in r.t for r in got)
+
+
+def test_an_inserted_character_keeps_the_anchors_of_unspaced_text(spark):
+    rng = random.Random(8)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600))
+    df = spark.createDataFrame([(text, "漢" + text[:300] + "x" + text[300:])], "a string, b string")
+    near = df.select(fingerprints.likeness(fingerprints.closed_syncmers(F.col("a")), fingerprints.closed_syncmers(F.col("b")))).first()[0]
+    assert near > 0.95
