@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobcast.functions.copies import COPIES, copies_of
 from jobcast.workspace import Workspace
 
 GROUP = ("segment", "feature")
@@ -12,8 +13,9 @@ GROUP = ("segment", "feature")
 
 def _value_counts(frame: DataFrame, columns: tuple[str, ...], kind: str) -> DataFrame:
     """How many train and test rows hold each value of each column, per segment and in all of them."""
-    values = frame.select("segment", "split", *[F.col(c).cast(kind) for c in columns]).unpivot(["segment", "split"], list(columns), "feature", "value")
-    own = values.groupBy(*GROUP, "value").agg(F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test"))
+    ids = ["segment", "split", COPIES]
+    values = frame.withColumn(COPIES, copies_of(frame)).select(*ids, *[F.col(c).cast(kind) for c in columns]).unpivot(ids, list(columns), "feature", "value")
+    own = values.groupBy(*GROUP, "value").agg(*[F.sum(F.when(F.col("split") == s, F.col(COPIES)).otherwise(0)).alias(s) for s in ("train", "test")])
     each = own.withColumn("segment", F.explode(F.array(F.lit("all"), F.col("segment"))))
     return each.groupBy(*GROUP, "value").agg(F.sum("train").alias("train"), F.sum("test").alias("test"))
 
