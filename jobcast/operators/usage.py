@@ -51,15 +51,17 @@ def teams(staff: DataFrame, space: Workspace) -> DataFrame:
     """Everyone's (member) managers at all levels, with the fewest reporting steps between them.
 
     Each round adds those who report to the members found last, and ends when
-    it finds nobody new, so circles of reporting lines end too.
+    it finds nobody new, so circles of reporting lines end too.  The
+    joins are merge joins: broadcasts would send the staff through the driver
+    in every round.
     """
     reports = staff.select(F.col("directmanagerid").alias("boss"), F.col("user_name").alias("report")).where("boss is not null").distinct()
     latest = space.write(reports.select(F.col("boss").alias("manager"), F.col("boss").alias("member"), F.lit(0).alias("steps")).distinct(), "team-0")
     found, steps = latest, 0
     while not latest.isEmpty():
         steps += 1
-        reached = latest.join(reports, F.col("member") == F.col("boss")).select("manager", F.col("report").alias("member"), F.lit(steps).alias("steps"))
-        latest = space.write(reached.distinct().join(found, ["manager", "member"], "left_anti"), f"team-{steps}")
+        reached = latest.join(reports.hint("merge"), F.col("member") == F.col("boss")).select("manager", F.col("report").alias("member"), F.lit(steps).alias("steps"))
+        latest = space.write(reached.distinct().join(found.hint("merge"), ["manager", "member"], "left_anti"), f"team-{steps}")
         found = found.union(latest)
     return found
 
@@ -69,10 +71,10 @@ def team_compute_rollup(staff: DataFrame, runs: DataFrame, space: Workspace) ->
     core_seconds = F.coalesce("job_run_time", F.lit(0)) * F.coalesce("num_slots", F.lit(1))
     used = runs.groupBy(F.col("user_name").alias("member")).agg(F.count(F.lit(1)).alias("runs"), F.sum(core_seconds).alias("core_seconds"))
     direct = staff.groupBy(F.col("directmanagerid").alias("manager")).agg(F.count_distinct("user_name").alias("direct_reports"))
-    team = teams(staff, space).join(used, "member", "left").groupBy("manager").agg(
+    team = teams(staff, space).join(used.hint("merge"), "member", "left").groupBy("manager").agg(
         F.count(F.lit(1)).alias("people"), F.max("steps").alias("levels"), F.coalesce(F.sum("runs"), F.lit(0)).alias("runs"),
         (F.coalesce(F.sum("core_seconds"), F.lit(0)) / 3600).alias("core_hours"))
-    return team.join(direct, "manager").select("manager", "direct_reports", "people", "levels", "runs", "core_hours")
+    return team.join(direct.hint("merge"), "manager").select("manager", "direct_reports", "people", "levels", "runs", "core_hours")
 
 
 def compute_chargeback(runs: DataFrame, catalog: DataFrame, directory: DataFrame) -> DataFrame:

@@ -133,3 +133,11 @@ def test_every_core_hour_is_charged_once(spark):
 def test_a_row_counts_once_for_a_tool_it_names_twice(spark):
     rows = spark.createDataFrame([([" b", "b", "c"],), (["b"],)], "tool array<string>")
     assert {tuple(r) for r in keywords.frequent_tools(rows, 0).collect()} == {("b", 2), ("c", 1)}
+
+
+def test_teams_are_not_sent_through_the_driver(spark):
+    staff = spark.createDataFrame([("b", "a"), ("c", "b"), ("a", "c")], "user_name string, directmanagerid string")
+    runs = spark.createDataFrame([("b", 3600, 2)], "user_name string, job_run_time long, num_slots int")
+    rollup = usage.team_compute_rollup(staff, runs, Workspace(spark))
+    assert {(r.manager, r.people, r.levels, r.core_hours) for r in rollup.collect()} == {(m, 3, 2, 2.0) for m in "abc"}
+    assert "Broadcast" not in rollup._jdf.queryExecution().executedPlan().toString()
