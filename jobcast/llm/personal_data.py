@@ -122,19 +122,17 @@ class PersonalDataModel:
         return chosen & ~candidate["label"]
 
 
-def fit_personal_data(texts: DataFrame, most_texts: int = 20_000, precision: float = 0.95, least: int = 20,
+def fit_personal_data(texts: DataFrame, precision: float = 0.95, least: int = 20,
                       space: Workspace | None = None) -> PersonalDataModel | None:
-    """Train on the candidates of about ``most_texts`` texts, drawn by hash.
+    """Train on the candidates of all texts.
 
-    Of these candidates a fifth is held out; on it, each kind gets the lowest
+    A fifth of the texts is held out; on its candidates, each kind gets the lowest
     threshold with ``precision`` over at least ``least`` candidates.  Without
     both confirmed and other candidates there is no model (None).
     """
     space = space or Workspace(texts.sparkSession)
-    share = min(1.0, most_texts / max(texts.count(), 1))
-    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    drawn = drawn.filter("text is not null").withColumn("rules", rule_spans(F.col("text")))
-    candidates = drawn.select(F.xxhash64("text").alias("t"), F.explode(wide_spans(F.col("text"), F.col("rules"))).alias("c"))
+    known = texts.filter("text is not null").withColumn("rules", rule_spans(F.col("text")))
+    candidates = known.select(F.xxhash64("text").alias("t"), F.explode(wide_spans(F.col("text"), F.col("rules"))).alias("c"))
     rows = candidates.filter("c.judged").select("t", "c.kind", F.col("c.label").cast("double").alias("label"),
                              *[F.col("c.features")[i].alias(f"f{i}") for i in range(FEATURES)])
     rows = space.write(rows, "candidates")
@@ -144,7 +142,7 @@ def fit_personal_data(texts: DataFrame, most_texts: int = 20_000, precision: flo
         return None
     names = [f"f{i}" for i in range(FEATURES)]
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(train).select("label", "features")
-    score = ensemble(GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(assembled.coalesce(4)))
+    score = ensemble(GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(assembled))
     scored = rows.filter(held).select("kind", "label", F.round(score([F.col(n) for n in names]), 3).alias("score"))
     steps = scored.groupBy("kind", "score").agg(F.sum("label").alias("good"), F.count("*").alias("n"))
     thresholds: dict[str, float] = {}

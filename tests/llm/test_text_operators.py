@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobcast.llm import fingerprints, mixing, passages, personal_data, secret_scan, shingle_join
 from jobcast.llm.spans import spans_text
+from jobcast.workspace import Workspace
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, row string, size int"
@@ -258,3 +259,11 @@ def test_an_inserted_character_keeps_the_anchors_of_unspaced_text(spark):
     df = spark.createDataFrame([(text, "漢" + text[:300] + "x" + text[300:])], "a string, b string")
     near = df.select(fingerprints.likeness(fingerprints.closed_syncmers(F.col("a")), fingerprints.closed_syncmers(F.col("b")))).first()[0]
     assert near > 0.95
+
+
+def test_personal_data_model_reads_every_text(spark):
+    space = Workspace(spark)
+    # made-up addresses, more than fit in a small sample
+    texts = spark.range(25_000).selectExpr("concat('write to a', id, '@example.org') AS text")
+    personal_data.fit_personal_data(texts, space=space)
+    assert spark.read.parquet(space.table_path("candidates")).select("t").distinct().count() == 25_000
