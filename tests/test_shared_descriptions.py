@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobcast.operators import keywords
 from jobcast.plans import dataset, modelling
@@ -58,3 +59,14 @@ def test_learned_keywords_are_read_from_a_table(spark, shared_root):
     train = w.job_table.join(w.tool_sets.select("job_description", "user_name", "tool"), ["job_description", "user_name"])
     plan = keywords.learn_keywords(train, w.cfg)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_only_keywords_are_sent_through_the_driver(spark):
+    words = spark.createDataFrame([("sim", "run"), ("sim", "sim")], "tool string, word string")
+    labelled = spark.createDataFrame([("run sim", "sim"), ("run_sim -x", "sim"), ("run", "syn")], "job_cmd string, tool_list string")
+    precision = keywords.keyword_precision(labelled, words)
+    tagged = keywords.tag_commands(labelled, words.select("tool", F.col("word").alias("keyword")))
+    assert {(r.word, r.with_word, r.with_tool) for r in precision.collect()} == {("run", 3, 2), ("sim", 2, 2)}
+    assert [r.tool_extracted for r in tagged.collect()] == ["sim"] * 3
+    for result, lookups in ((precision, 2), (tagged, 1)):
+        assert result._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") == lookups
