@@ -141,3 +141,9 @@ def test_teams_are_not_sent_through_the_driver(spark):
     rollup = usage.team_compute_rollup(staff, runs, Workspace(spark))
     assert {(r.manager, r.people, r.levels, r.core_hours) for r in rollup.collect()} == {(m, 3, 2, 2.0) for m in "abc"}
     assert "Broadcast" not in rollup._jdf.queryExecution().executedPlan().toString()
+
+
+def test_common_words_are_found_once_per_command(spark):
+    rows = spark.createDataFrame([("r", "run -x 7")], "row_sha2 string, job_cmd string")
+    plan = templates.command_templates(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect(" in plan and "array_contains(array_intersect(" not in plan
