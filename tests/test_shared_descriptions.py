@@ -9,6 +9,7 @@ from jobcast.operators import keywords
 from jobcast.plans import dataset, modelling
 from jobcast.plans.workload import RuntimeWorkload
 from jobcast.sources.tables import SCHEMAS
+from jobcast.workspace import Workspace
 from tests.helpers import run, table
 from tests.oracle import assert_same, duck
 
@@ -42,6 +43,13 @@ def test_result_counts_every_merged_row(spark, shared_root, name):
     assert assert_same(job(spark, shared_root), duck(shared_root), sql) > 0
 
 
+def test_train_and_test_sets_are_tables_of_their_own(spark, shared_root, tmp_path):
+    dataset.build_training_sets(spark, shared_root, workspace=Workspace(spark, str(tmp_path)))
+    for split in dataset.SPLITS:
+        rows = spark.read.parquet(str(tmp_path / f"{split}_set"))
+        assert [(r.split, r["count"]) for r in rows.groupBy("split").count().collect()] == [(split, USERS // 2 * USERS**2)]
+
+
 def test_models_read_counted_rows(spark, shared_root):
     sets = modelling.ModelRun(spark, shared_root).frame()
     assert sets.count() <= USERS**2
