@@ -448,3 +448,13 @@ def test_job_table_with_hot_job_and_hot_copies(spark):
     assert math.isclose(hot.STDEV_runtime, statistics.stdev(runtimes))
     assert jobs["other~u1"].target_runtime == 7 and jobs["other~u1"].STDEV_runtime is None
     assert len(jobs) == 22
+
+
+def test_commands_that_differ_in_numbers_are_counted_as_one(spark):
+    """Made-up commands with the same words take one row beside a job log of any length."""
+    labelled = spark.range(500).selectExpr("concat('run_sim -seed ', id) AS job_cmd", "array('sim') AS tool", "'sim' AS tool_list")
+    candidates = spark.createDataFrame([("sim", "run"), ("other", "si")], "tool string, word string")
+    precision = keywords.keyword_precision(labelled, candidates)
+    assert sorted(tuple(r) for r in precision.collect()) == [("other", "si", 500, 0, 0.0), ("sim", "run", 500, 500, 1.0)]
+    commands = [f for f in precision.inputFiles() if "/commands/" in f]
+    assert commands and spark.read.parquet(*commands).count() == 1
